@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space characters removed around a cell: ASCII white space, the information
+# separators, and the Unicode space separators, line and paragraph separators.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Optional sign, at least one digit, optional fraction, optional exponent.
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Optional sign and digits only.
@@ -27,7 +32,7 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """The text with surrounding white space removed."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def finite_value(c: Column | str) -> Column:

@@ -14,6 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow import session
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions than that.
+
+    Parsing the feed is CPU-bound per row; a small delivery stored as one file would
+    otherwise be parsed by a single task. Large deliveries already scan with at least
+    one partition per core and are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class SourceTables:
     spark: SparkSession
@@ -26,7 +39,7 @@ class SourceTables:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return spread(self.spark.read.parquet(self.path(name)))
 
     def road_readings(self) -> DataFrame:
         return self.table("road_readings")
