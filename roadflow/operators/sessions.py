@@ -41,7 +41,8 @@ def congestion_sessions(alerts: DataFrame, gap_seconds: int = 1800, time_col: st
     prev = F.coalesce(F.col("prev_us"), F.col("before_us"))
     rows = rows.withColumn("is_start", prev.isNull() | ((F.col("us") - prev) > F.lit(gap)))
 
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame, so readings with equal times all see a session start among them.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("start_here", F.max(F.when(F.col("is_start"), F.col("us"))).over(running))
     earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
