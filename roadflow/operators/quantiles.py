@@ -5,9 +5,9 @@ value at position ceil(0.25 n) and q3 the one at ceil(0.75 n). They are found by
 distributed narrowing rather than a global sort: each round splits the interval that
 holds a wanted position into buckets at approximate quantiles, counts the rows per bucket
 (one aggregate, partial on every task), and keeps the bucket that holds the position.
-Once an interval holds at most ``fetch_limit`` rows, or a single value, its value counts
-are fetched and the position is read off. Every transfer to the driver is bounded by
-``fetch_limit`` or by the bucket count, never by the data.
+An interval with at most ``fetch_limit``
+distinct values is answered from its value counts at once. Every transfer to the driver
+is bounded by ``fetch_limit`` or by the bucket count, never by the data.
 """
 
 from __future__ import annotations
@@ -69,14 +69,15 @@ def exact_order_statistics(
         pending = {}
         for (lo, hi, below), wanted in groups.items():
             part = base.where(_in_interval(col, lo, hi))
-            stats = part.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-            if stats["n"] <= fetch_limit or stats["lo"] == stats["hi"]:
-                counts = part.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()
-                _resolve(counts, below, wanted, result)
+            # Value counts of the interval, fetched only when there are few enough of them:
+            # the common case for measures of bounded precision, answered in one job.
+            counts = part.groupBy("v").agg(F.count(F.lit(1)).alias("c")).limit(fetch_limit + 1).collect()
+            if len(counts) <= fetch_limit:
+                _resolve(sorted(counts, key=lambda r: r["v"]), below, wanted, result)
                 continue
             probs = [i / buckets for i in range(1, buckets)]
-            splits = part.agg(F.percentile_approx("v", probs, buckets * 20).alias("s")).first()["s"]
-            bounds = _bucket_bounds([stats["lo"], *splits])
+            stats = part.agg(F.min("v").alias("lo"), F.percentile_approx("v", probs, buckets * 20).alias("s")).first()
+            bounds = _bucket_bounds([stats["lo"], *stats["s"]])
             bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda s: s <= col))
             per_bucket = {
                 r["b"]: r["c"]

@@ -7,6 +7,8 @@ at any point and ends in the same state as one clean load. Member ids never chan
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from roadflow.operators.dimensions import (
     time_members,
 )
 from roadflow.operators.facts import fact_rows, rejected_rows, unseen_facts
+from roadflow.schemas import TYPED_READINGS
 from roadflow.sources.warehouse import STAR_TABLES, Warehouse
 
 
@@ -50,11 +53,24 @@ def load_fact_traffic(typed: DataFrame, wh: Warehouse) -> None:
     wh.append("fact_traffic", unseen_facts(facts, wh.read("fact_traffic")))
 
 
+def stage_typed(typed: DataFrame, wh: Warehouse) -> DataFrame:
+    """Write the parsed feed once to a staging table of this load and read it back.
+
+    Parsing every text cell is the costliest step of a load; the dimension and fact
+    passes then scan compact typed Parquet instead of parsing the feed again, and the
+    lineage of the later passes starts at the staged table.
+    """
+    path = f"{wh.root.rstrip('/')}/_staging/typed-{uuid.uuid4().hex[:12]}"
+    typed.write.parquet(path)
+    return wh.spark.read.schema(TYPED_READINGS).parquet(path)
+
+
 def full_load(typed: DataFrame, wh: Warehouse) -> None:
     """Seed labels, load time and location members, then facts."""
+    staged = stage_typed(typed, wh)
     seed_label_dimensions(wh)
-    load_time_location_dimensions(typed, wh)
-    load_fact_traffic(typed, wh)
+    load_time_location_dimensions(staged, wh)
+    load_fact_traffic(staged, wh)
 
 
 def quarantine_rejected(typed: DataFrame, wh: Warehouse, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ from roadflow.streaming import sinks
 # The reference deployment's micro-batch bound for the sensor topic.
 MONITOR_BATCH_OFFSETS = 100
 # Micro-batch bound for analytical streams that do not need the monitor's pacing.
-ANALYTIC_BATCH_OFFSETS = 2000
+ANALYTIC_BATCH_OFFSETS = 20000
 
 PARSED_SCHEMA = (
     "partition int, offset bigint, timestamp_text string, reading_time timestamp_ntz, traffic_volume double, "
