@@ -60,6 +60,21 @@ def file_sink(stream: DataFrame, path: str, checkpoint: str) -> Callable[[], Str
     return start
 
 
+def console_sink(stream: DataFrame, checkpoint: str, output_mode: str = "append") -> Callable[[], StreamingQuery]:
+    """Start function that prints every micro-batch in full, for watching a stream."""
+
+    def start() -> StreamingQuery:
+        return (
+            stream.writeStream.format("console")
+            .outputMode(output_mode)
+            .option("truncate", "false")
+            .option("checkpointLocation", checkpoint)
+            .start()
+        )
+
+    return start
+
+
 def foreach_batch_sink(
     stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
 ) -> Callable[[], StreamingQuery]:
