@@ -67,38 +67,16 @@ def field(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$.{key}", "variant")
 
 
-def is_missing_or_null(v: Column) -> Column:
-    return v.isNull() | (json_type(v) == "VOID")
-
-
-def is_string(v: Column) -> Column:
-    return F.coalesce(json_type(v) == "STRING", F.lit(False))
-
-
 def is_number_type(t: Column) -> Column:
     """Whether a variant type name is a JSON number."""
     return F.coalesce(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit(False))
 
 
-def is_number(v: Column) -> Column:
-    return is_number_type(json_type(v))
-
-
 def finite(x: Column) -> Column:
     """The double when finite, else null."""
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def string_value(v: Column) -> Column:
-    """The string when the value is a JSON string, else null."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
-
-
-def number_value(v: Column) -> Column:
-    """The finite double when the value is a JSON number, else null."""
-    return finite(F.when(is_number(v), F.try_variant_get(v, "$", "double")))
-
-
 def decoded_text(value: Column) -> Column:
     """Message bytes as UTF-8 text, invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))

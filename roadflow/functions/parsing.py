@@ -35,16 +35,12 @@ def trimmed(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
-def finite_value(c: Column | str) -> Column:
-    """The double itself when it is finite, else null (NaN and infinities become null)."""
-    x = _col(c)
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
 
 def finite_number(c: Column | str) -> Column:
     """A finite decimal number written as plain text, else null."""
     text = trimmed(c)
-    return finite_value(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    x = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(x) != F.lit(float("inf")), x)
 
 
 def whole_number(c: Column | str) -> Column:

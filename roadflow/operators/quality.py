@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.metrics import time_key
 from roadflow.functions.parsing import trimmed
 from roadflow.operators.typed import distinct_rows, typed_value_columns
 from roadflow.schemas import (
@@ -191,6 +192,34 @@ def sensor_daily_summary(typed: DataFrame) -> DataFrame:
     )
 
 
+def sensor_reading_gaps(typed: DataFrame) -> DataFrame:
+    """Silent stretches of each sensor: runs of whole clock hours without any reading
+    between two hours that have readings.
+
+    Readings are first reduced to distinct (sensor, hour) pairs, aggregated map-side, so
+    the per-sensor ordering sees at most one row per hour of the time span however busy
+    the sensor is. One row per gap: first and last missing hour, and how many hours.
+    """
+    hour_us = 3_600_000_000
+    hours = (
+        typed.where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("sensor_id", F.floor(time_key("timestamp") / F.lit(hour_us)).alias("h"))
+        .distinct()
+    )
+    w = Window.partitionBy("sensor_id").orderBy("h")
+    with_prev = hours.withColumn("prev", F.lag("h").over(w)).where(F.col("h") - F.col("prev") > 1)
+
+    def as_time(hour_index):
+        return F.timestamp_add("HOUR", hour_index, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+    return with_prev.select(
+        "sensor_id",
+        as_time(F.col("prev") + 1).alias("gap_start"),
+        as_time(F.col("h") - 1).alias("gap_end"),
+        (F.col("h") - F.col("prev") - 1).cast("bigint").alias("missing_hours"),
+    )
+
+
 def approx_speed_percentiles_by_hour(typed: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per hour of day: exact reading count, approximate median and 90th percentile speed.
 

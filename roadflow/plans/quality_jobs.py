@@ -42,6 +42,10 @@ def sensor_daily_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.sensor_daily_summary(typed_feed(spark, source_dir))
 
 
+def sensor_reading_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sensor_reading_gaps(typed_feed(spark, source_dir))
+
+
 def approx_speed_percentiles_by_hour_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.approx_speed_percentiles_by_hour(typed_feed(spark, source_dir))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow.operators import dimensions as dims
 from roadflow.operators.facts import key_lookups
@@ -93,19 +92,3 @@ def resume_load(spark: SparkSession, source_dir: str, wh_root: str, runs: int =
     for _ in range(runs):
         load.full_load(typed, wh)
     return load.table_counts(wh)
-
-
-def unresolved_key_count(spark: SparkSession, wh_root: str) -> int:
-    from roadflow.sources.warehouse import Warehouse
-
-    return load.unresolved_fact_keys(Warehouse(spark, wh_root)).count()
-
-
-def member_ids(spark: SparkSession, wh_root: str) -> DataFrame:
-    """Location and time member ids of a warehouse, for checking that ids never change."""
-    from roadflow.sources.warehouse import Warehouse
-
-    wh = Warehouse(spark, wh_root)
-    return wh.read("dim_location").select(F.lit("dim_location").alias("table_name"), "location_id").unionByName(
-        wh.read("dim_time").select(F.lit("dim_time").alias("table_name"), F.col("time_id").alias("location_id"))
-    )

@@ -75,3 +75,25 @@ def test_rejected_rows_complement_the_facts(spark, small):
     assert facts.join(rejected, "row_id").count() == 0
     assert facts.unionByName(rejected).exceptAll(everything).count() == 0
     assert everything.exceptAll(facts.unionByName(rejected)).count() == 0
+
+
+def test_sensor_reading_gaps_against_brute_force(spark):
+    import datetime as dt
+
+    from roadflow.operators.quality import sensor_reading_gaps
+
+    times = {
+        "A": ["2025-01-01 00:05:00", "2025-01-01 00:55:00", "2025-01-01 03:10:00", "2025-01-01 04:00:00",
+              "2025-01-02 00:00:00"],
+        "a": ["2025-01-01 00:00:00", "2025-01-01 01:00:00"],
+    }
+    rows = [(s, t) for s, ts in times.items() for t in ts] + [(None, "2025-01-01 09:00:00"), ("B", None)]
+    typed = spark.createDataFrame(rows, "sensor_id string, ts string").selectExpr(
+        "sensor_id", "cast(ts as timestamp_ntz) as timestamp"
+    )
+    got = sorted(tuple(r) for r in sensor_reading_gaps(typed).collect())
+    h = dt.datetime.fromisoformat
+    assert got == [
+        ("A", h("2025-01-01 01:00:00"), h("2025-01-01 02:00:00"), 2),
+        ("A", h("2025-01-01 05:00:00"), h("2025-01-01 23:00:00"), 19),
+    ]
