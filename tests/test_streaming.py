@@ -74,3 +74,30 @@ def test_latest_reading_per_sensor(spark, small):
     expected = best.select("sensor_id", "b.reading_time", "b.partition", "b.offset")
     got = S.stream_latest_reading_per_sensor_job(spark, small).select("sensor_id", "reading_time", "partition", "offset")
     assert _same_rows(got, expected)
+
+
+def test_sliding_windows_equal_batch(spark, small):
+    valid = _batch_valid(spark, small).where(F.col("sensor_id").isNotNull())
+    five = F.expr("timestamp_seconds(floor(unix_seconds(cast(reading_time as timestamp)) / 300) * 300)")
+    starts = valid.select(
+        "sensor_id", "traffic_speed", F.explode(F.array(*[five - F.expr(f"INTERVAL {m} MINUTES") for m in (0, 5, 10)])).alias("s")
+    )
+    expected = starts.groupBy("sensor_id", F.col("s").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings")
+    )
+    got = S.stream_sliding_speed_average_job(spark, small).select("sensor_id", "window_start", "readings")
+    assert _same_rows(got, expected)
+
+
+def test_normalized_and_late_streams_equal_batch(spark, small):
+    parsed = M.parse_messages(SourceTables(spark, small).reading_messages())
+    assert _same_rows(S.stream_normalized_readings_job(spark, small), M.normalized_readings(parsed))
+    records = M.classify_records(SourceTables(spark, small).reading_messages())
+    late = M.valid_readings(records.where("well_formed")).where(
+        F.col("arrival_time") > F.col("reading_time").cast("timestamp") + F.expr("INTERVAL 1 HOUR")
+    )
+    got = S.stream_late_arrivals_job(spark, small)
+    assert sorted((r.partition, r.offset) for r in got.collect()) == sorted(
+        (r.partition, r.offset) for r in late.collect()
+    )
+    assert all(r.lateness_seconds > 3600 for r in got.collect())
