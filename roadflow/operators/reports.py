@@ -136,3 +136,29 @@ def incident_impact_on_speed(enriched: DataFrame, threshold: float = LOW_SPEED_T
         F.avg("travel_time").alias("avg_travel_time"),
         F.avg(low).alias("low_speed_share"),
     )
+
+
+def location_peak_share(enriched: DataFrame) -> DataFrame:
+    """Per location and calendar day: total volume and the shares of it in the morning
+    and evening peaks (null when the day's total volume is 0)."""
+    morning, evening = MORNING_PEAK[0], EVENING_PEAK[0]
+
+    def peak_volume(name: str) -> F.Column:
+        return F.sum(F.when(F.col("peak_category") == name, F.col("traffic_volume")).otherwise(0.0))
+
+    daily = enriched.groupBy(
+        "number_of_lanes", "population_density", F.to_date("timestamp").alias("reading_date")
+    ).agg(
+        F.sum("traffic_volume").alias("total_volume"),
+        peak_volume(morning).alias("_morning"),
+        peak_volume(evening).alias("_evening"),
+    )
+    total = F.col("total_volume")
+    return daily.select(
+        "number_of_lanes",
+        "population_density",
+        "reading_date",
+        "total_volume",
+        F.when(total != 0, F.col("_morning") / total).alias("morning_share"),
+        F.when(total != 0, F.col("_evening") / total).alias("evening_share"),
+    )

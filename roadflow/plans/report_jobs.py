@@ -110,5 +110,9 @@ def incident_impact_on_speed_job(spark: SparkSession, source_dir: str) -> DataFr
     return reports.incident_impact_on_speed(enriched(spark, source_dir))
 
 
+def location_peak_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.location_peak_share(enriched(spark, source_dir))
+
+
 def row_frequencies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return row_frequencies(enriched(spark, source_dir))
