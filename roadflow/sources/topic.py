@@ -63,9 +63,11 @@ def write_archive(records: DataFrame, path: str, records_per_file: int = 100) ->
     cols = [f.name for f in TOPIC_RECORD.fields]
     if "headers" in records.columns:
         cols.append("headers")
+    # Range partitioning keeps offsets in order while splitting a large topic partition
+    # over several tasks.
     (
         records.select(*cols)
-        .repartition("partition")
+        .repartitionByRange("partition", "offset")
         .sortWithinPartitions("partition", "offset")
         .write.option("maxRecordsPerFile", records_per_file)
         .parquet(path)
@@ -88,11 +90,15 @@ def archive_stream(spark: SparkSession, path: str, with_headers: bool = False) -
     )
 
 
+# Upper bound on messages per topic partition when the partition count is derived.
+MESSAGES_PER_PARTITION = 1_000_000
+
+
 def publish_to_archive(
     messages: DataFrame,
     path: str,
     topic: str,
-    partitions: int = 4,
+    partitions: int | None = None,
     partition_key: str = "file_path",
     order_by: tuple[str, ...] = ("file_path", "element_index"),
     records_per_file: int = 100,
@@ -101,7 +107,11 @@ def publish_to_archive(
 
     Messages are spread over ``partitions`` topic partitions by a hash of
     ``partition_key``; offsets count from 0 within each partition in ``order_by`` order.
+    A topic partition is one ordered log, numbered by one task, so when ``partitions`` is
+    not given it is derived from the message count to keep every partition bounded.
     """
+    if partitions is None:
+        partitions = max(4, -(-messages.count() // MESSAGES_PER_PARTITION))
     part = F.pmod(F.xxhash64(F.col(partition_key)), F.lit(partitions)).cast("int")
     w = Window.partitionBy("partition").orderBy(*order_by)
     records = messages.withColumn("partition", part).select(

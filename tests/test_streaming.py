@@ -101,3 +101,20 @@ def test_normalized_and_late_streams_equal_batch(spark, small):
         (r.partition, r.offset) for r in late.collect()
     )
     assert all(r.lateness_seconds > 3600 for r in got.collect())
+
+
+def test_replay_end_to_end_routes_every_element(spark, small):
+    from roadflow.operators import replay as R
+    from roadflow.operators.quality import is_valid_reading
+
+    readings = R.replay_file_readings(SourceTables(spark, small).replay_files())
+    valid = is_valid_reading("reading_time")
+    expected = readings.select(
+        "file_path",
+        "element_index",
+        "reading_time",
+        valid.alias("valid"),
+        (valid & (F.col("traffic_speed") < 5.0)).alias("alert"),
+    )
+    got = S.replay_end_to_end_job(spark, small)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
