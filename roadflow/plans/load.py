@@ -20,7 +20,7 @@ from roadflow.operators.dimensions import (
 )
 from roadflow.operators.facts import fact_rows, rejected_rows, unseen_facts
 from roadflow.schemas import TYPED_READINGS
-from roadflow.sources.warehouse import STAR_TABLES, Warehouse
+from roadflow.sources.warehouse import FACT_BLOCK, STAR_TABLES, Warehouse, fact_block
 
 
 def seed_label_dimensions(wh: Warehouse) -> None:
@@ -47,10 +47,22 @@ def load_time_location_dimensions(typed: DataFrame, wh: Warehouse) -> dict[str,
     return {"dim_time": wh.read("dim_time").count(), "dim_location": wh.read("dim_location").count()}
 
 
+def loaded_ids_near(facts: DataFrame, wh: Warehouse) -> DataFrame:
+    """Ids of loaded facts in the id blocks that ``facts`` fall into.
+
+    The blocks of the new facts are few (their id range over 2**24) and are fetched to
+    the driver; the stored fact table is then scanned only in those block folders, so an
+    incremental load does not shuffle every fact ever loaded.
+    """
+    blocks = [r[0] for r in facts.select(fact_block(F.col("traffic_id"))).distinct().collect()]
+    stored = wh.read_stored("fact_traffic")
+    return stored.where(F.col(FACT_BLOCK).isin(blocks)).select("traffic_id")
+
+
 def load_fact_traffic(typed: DataFrame, wh: Warehouse) -> None:
     """Append the feed's facts that the fact table does not hold yet."""
     facts = fact_rows(typed, wh.read("dim_location"), label_dimensions(wh))
-    wh.append("fact_traffic", unseen_facts(facts, wh.read("fact_traffic")))
+    wh.append("fact_traffic", unseen_facts(facts, loaded_ids_near(facts, wh)))
 
 
 def stage_typed(typed: DataFrame, wh: Warehouse) -> DataFrame:

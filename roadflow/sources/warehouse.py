@@ -11,11 +11,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.schemas import STAR_SCHEMAS
 
 STAR_TABLES = ("dim_weather", "dim_incident", "dim_congestion", "dim_time", "dim_location", "fact_traffic")
 
+# Facts are stored in folders by block of 2**24 consecutive fact ids, so that a load
+# which only needs some ids (the anti join against already loaded facts) scans only the
+# blocks its own ids fall into.
+FACT_BLOCK_BITS = 24
+FACT_BLOCK = "id_block"
+
+
+def fact_block(traffic_id):
+    return F.shiftright(traffic_id, FACT_BLOCK_BITS)
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system of the path."""
@@ -36,18 +48,32 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table's committed rows; an empty frame when nothing was written yet."""
+    def _stored_schema(self, table: str) -> T.StructType:
         schema = STAR_SCHEMAS[table]
+        if table == "fact_traffic":
+            return T.StructType([*schema.fields, T.StructField(FACT_BLOCK, T.LongType())])
+        return schema
+
+    def read_stored(self, table: str) -> DataFrame:
+        """The table's committed rows with its storage columns (the fact's id block)."""
+        schema = self._stored_schema(table)
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def read(self, table: str) -> DataFrame:
+        """The table's committed rows; an empty frame when nothing was written yet."""
+        return self.read_stored(table).select(*[f.name for f in STAR_SCHEMAS[table].fields])
+
     def append(self, table: str, rows: DataFrame) -> None:
         schema = STAR_SCHEMAS[table]
-        rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(
-            "append"
-        ).parquet(self.path(table))
+        out = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        if table == "fact_traffic":
+            out.withColumn(FACT_BLOCK, fact_block(F.col("traffic_id"))).write.mode("append").partitionBy(
+                FACT_BLOCK
+            ).parquet(self.path(table))
+        else:
+            out.write.mode("append").parquet(self.path(table))
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in STAR_TABLES}
