@@ -19,7 +19,7 @@ from roadflow.sources.tables import SourceTables
 from roadflow.sources.topic import archive_stream, write_archive
 from roadflow.streaming import sinks
 
-# The reference deployment's micro-batch bound for the sensor topic.
+# Micro-batch bound of the sensor monitor: at most this many topic offsets per batch.
 MONITOR_BATCH_OFFSETS = 100
 # Micro-batch bound for analytical streams that do not need the monitor's pacing.
 ANALYTIC_BATCH_OFFSETS = 20000
