@@ -49,7 +49,14 @@ def whole_number(c: Column | str) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def reading_time(c: Column | str) -> Column:
-    """A real calendar time written exactly as ``YYYY-MM-DD HH:MM:SS``, else null."""
+def reading_time(c: Column | str, fmt: str | None = None) -> Column:
+    """A real calendar time written exactly as ``YYYY-MM-DD HH:MM:SS``, else null.
+
+    With ``fmt`` (a Spark datetime pattern such as ``dd/MM/yyyy HH:mm``) the text is
+    parsed with that pattern instead; text that does not match it is null. No format is
+    ever guessed from the data.
+    """
     text = trimmed(c)
+    if fmt is not None:
+        return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(text.rlike(_READING_TIME), text.try_cast("timestamp_ntz"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow import session
 from roadflow.functions import json_text as J
 from roadflow.functions.metrics import speed_in_kmh
 from roadflow.functions.parsing import reading_time
@@ -50,6 +51,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     The work is staged (document, then each field and its JSON type, then values) so
     every variant lookup is computed once per record.
     """
+    session.configure(records.sparkSession)
     extra = ["headers"] if "headers" in records.columns else []
     docs = records.select(
         "partition",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow import session
 from roadflow.functions import json_text as J
 from roadflow.functions.parsing import reading_time, trimmed
 from roadflow.operators.messages import message_json
@@ -18,6 +19,7 @@ from roadflow.schemas import FEED_MEASURES, MESSAGE_MEASURE_KEYS
 
 def parsed_files(files: DataFrame) -> DataFrame:
     """file_path, readable, and the array's elements (null when unreadable)."""
+    session.configure(files.sparkSession)
     text = trimmed(F.regexp_replace(F.col("content"), "^\ufeff", ""))
     docs = J.with_single_value(files.select("file_path", "content", text.alias("_text")), "_text", "_doc")
     docs = docs.withColumn("readable", J.is_array(F.col("_doc")))

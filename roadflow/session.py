@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON key given twice keeps its last value, as JSON parsers commonly do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

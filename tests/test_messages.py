@@ -57,6 +57,7 @@ def test_well_formed_objects_and_their_values(spark):
         '  {"Timestamp": "2025-01-01 01:00:00", "Traffic_Speed": NaN, "Traffic_Volume": -Infinity, "x": [NaN]}  ',
         json.dumps({**GOOD, "Traffic_Volume": None, "extra": "ignored", "Sensor_Id": 7, "speed_unit": "mps"}),
         json.dumps({**GOOD, "Timestamp": "2025-02-30 00:00:00"}),
+        '{"Traffic_Volume": "twice", "Traffic_Volume": 5}',
     ]
     rows = _classified(spark, texts)
     assert all(rows[i].well_formed for i in range(len(texts)))
@@ -66,6 +67,7 @@ def test_well_formed_objects_and_their_values(spark):
     assert rows[3].traffic_speed is None and rows[3].traffic_volume is None
     assert rows[4].traffic_volume is None and rows[4].sensor_id is None and rows[4].speed_unit == "mps"
     assert rows[5].reading_time is None
+    assert rows[6].traffic_volume == 5.0
 
 
 def test_invalid_utf8_is_replaced_in_raw_text(spark):

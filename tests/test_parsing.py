@@ -66,3 +66,11 @@ def test_columns_bind_by_name_whatever_their_order(spark):
     assert (row.row_id, row.traffic_speed, row.timestamp, row.traffic_volume) == (
         55, 7.0, dt.datetime(2025, 1, 1, 1), None
     )
+
+
+def test_times_with_an_explicit_format(spark):
+    from roadflow.functions.parsing import reading_time
+
+    df = spark.createDataFrame([("03/05/2025 20:00",), ("2025-05-03 20:00:00",), ("31/02/2025 01:00",)], "t string")
+    got = [r[0] for r in df.select(reading_time("t", "dd/MM/yyyy HH:mm")).collect()]
+    assert got == [dt.datetime(2025, 5, 3, 20), None, None]
