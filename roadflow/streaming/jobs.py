@@ -95,18 +95,29 @@ def write_routes(path: str):
 
 def run_monitor(spark: SparkSession, source_dir: str, batch_offsets: int = MONITOR_BATCH_OFFSETS) -> DataFrame:
     """Run the sensor stream monitor over the delivery's topic; return its landed routes
-    (one row per valid or malformed record, with ``batch_id``)."""
+    (one row per valid or malformed record).
+
+    Routes land through the file sink, split into ``route=valid`` and ``route=malformed``
+    folders; its commit log makes every record land exactly once across retries and
+    restarts, and readers see only committed batches.
+    """
     run = TopicRun(spark, source_dir, "sensor-monitor", batch_offsets)
     out = run.path("routes")
     routed = routed_records(run.classified())
-    start = sinks.foreach_batch_sink(routed, write_routes(out), run.path("checkpoint"))
-    sinks.run_with_restart(start)
-    return read_routes(spark, out)
 
+    def start():
+        return (
+            routed.writeStream.format("parquet")
+            .outputMode("append")
+            .partitionBy("route")
+            .option("path", out)
+            .option("checkpointLocation", run.path("checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
 
-def read_routes(spark: SparkSession, path: str) -> DataFrame:
-    fields = ROUTED_SCHEMA.replace("route string, ", "")
-    return sinks.read_batches(spark, path, f"{fields}, route string")
+    sinks.run_with_restart(start)
+    return spark.read.parquet(out)
 
 
 def monitor_outputs(routes: DataFrame) -> dict[str, DataFrame]:
@@ -136,8 +147,17 @@ def sensor_stream_monitor_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def stream_micro_batch_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid rows per micro-batch of the monitor, as (batch, valid_rows)."""
-    routes = run_monitor(spark, source_dir)
+    """Valid rows per micro-batch as the stream runs, as (batch, valid_rows).
+
+    Each micro-batch lands its routed records in its own ``batch_id`` folder, replaced if
+    the batch is retried, so the counts per batch are exact.
+    """
+    run = TopicRun(spark, source_dir, "stream-batch-counts", MONITOR_BATCH_OFFSETS)
+    out = run.path("routes")
+    start = sinks.foreach_batch_sink(routed_records(run.classified()), write_routes(out), run.path("checkpoint"))
+    sinks.run_with_restart(start)
+    fields = ROUTED_SCHEMA.replace("route string, ", "")
+    routes = sinks.read_batches(spark, out, f"{fields}, route string")
     valid = F.count_if(F.col("route") == "valid").alias("valid_rows")
     return routes.groupBy(F.col("batch_id").alias("batch")).agg(valid)
 
