@@ -21,11 +21,12 @@ REJECT_REASONS = ("unknown_weather", "unknown_incident", "unknown_congestion", "
 def _attach_location(rows: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Left join on the (lanes, density) pair, nulls matching nulls.
 
-    The dimension is small next to the readings; Spark broadcasts it when its size
-    statistics are under the broadcast threshold and otherwise plans a shuffle join,
-    where adaptive execution splits a hot location.
+    The dimension is broadcast when its row count is within the star join's bound;
+    otherwise the join shuffles, and adaptive execution splits a hot location.
     """
-    dim = dim_location.select(
+    from roadflow.operators.enrich import bounded_broadcast
+
+    dim = bounded_broadcast(dim_location).select(
         "location_id",
         F.col("number_of_lanes").alias("_dim_lanes"),
         F.col("population_density").alias("_dim_density"),
