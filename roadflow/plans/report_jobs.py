@@ -56,12 +56,9 @@ def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def enriched_csv_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export all enriched readings to a new folder, export again to show the replacement,
-    and return the files read back."""
+    """Export all enriched readings to a new folder and return the files read back."""
     path = work_dir(spark, "enriched-export")
-    rows = enriched(spark, source_dir)
-    export_enriched_csv(rows, path)
-    export_enriched_csv(rows, path)
+    export_enriched_csv(enriched(spark, source_dir), path)
     return read_enriched_csv(spark, path)
 
 
