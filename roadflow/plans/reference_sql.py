@@ -34,9 +34,14 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete DuckDB statement for one job."""
+    return compose(_read(name))
+
+
+def compose(body: str) -> str:
+    """A final query over ``typed`` and ``enriched`` made into a complete statement."""
     typed = _with_white_space(_read("typed_readings_base"))
     enriched = _read("enriched_readings")
-    body = _with_white_space(_read(name))
+    body = _with_white_space(body)
     ctes = f"typed AS (\n{typed}\n), enriched AS (\n{enriched}\n)"
     lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
     body = "\n".join(lines).strip()
