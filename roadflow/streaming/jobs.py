@@ -83,6 +83,20 @@ def routed_records(classified: DataFrame, threshold: float = LOW_SPEED_THRESHOLD
     ).where(F.col("route").isNotNull())
 
 
+MONITOR_METRICS = "monitor_counts"
+
+
+def observe_routes(routed: DataFrame) -> DataFrame:
+    """Attach per-micro-batch counts of valid, alert and malformed records, reported in
+    each batch's progress under ``observedMetrics`` while the stream runs."""
+    return routed.observe(
+        MONITOR_METRICS,
+        F.count_if(F.col("route") == "valid").alias("valid"),
+        F.count_if(F.col("alert")).alias("alerts"),
+        F.count_if(F.col("route") == "malformed").alias("malformed"),
+    )
+
+
 def write_routes(path: str):
     """``foreachBatch`` body of the monitor: one idempotent write per micro-batch of the
     batch's valid readings (alerts flagged) and malformed records, split by route."""
@@ -103,7 +117,7 @@ def run_monitor(spark: SparkSession, source_dir: str, batch_offsets: int = MONIT
     """
     run = TopicRun(spark, source_dir, "sensor-monitor", batch_offsets)
     out = run.path("routes")
-    routed = routed_records(run.classified())
+    routed = observe_routes(routed_records(run.classified()))
 
     def start():
         return (
