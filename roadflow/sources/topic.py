@@ -64,10 +64,13 @@ def write_archive(records: DataFrame, path: str, records_per_file: int = 100) ->
     if "headers" in records.columns:
         cols.append("headers")
     # Range partitioning keeps offsets in order while splitting a large topic partition
-    # over several tasks.
+    # over several tasks; one task per file's worth of records (up to four per core) keeps
+    # files close to the bound instead of many small ones.
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(-(-records.count() // records_per_file), 4 * cores))
     (
         records.select(*cols)
-        .repartitionByRange("partition", "offset")
+        .repartitionByRange(tasks, "partition", "offset")
         .sortWithinPartitions("partition", "offset")
         .write.option("maxRecordsPerFile", records_per_file)
         .parquet(path)
@@ -81,11 +84,17 @@ def archive_schema(with_headers: bool):
     return T.StructType(fields)
 
 
-def archive_stream(spark: SparkSession, path: str, with_headers: bool = False) -> DataFrame:
-    """Stream an archive one file (so at most one file's records) per micro-batch."""
+def archive_stream(
+    spark: SparkSession, path: str, with_headers: bool = False, files_per_trigger: int = 1
+) -> DataFrame:
+    """Stream an archive, admitting ``files_per_trigger`` files per micro-batch.
+
+    A micro-batch then holds at most ``files_per_trigger`` times the archive's records
+    per file, and its files are read by that many tasks in parallel.
+    """
     return (
         spark.readStream.schema(archive_schema(with_headers))
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(path)
     )
 

@@ -37,16 +37,26 @@ MALFORMED_SCHEMA = "partition int, offset bigint, raw_text string"
 
 
 class TopicRun:
-    """A staged topic archive plus a work folder for one streaming job run."""
+    """A staged topic archive plus a work folder for one streaming job run.
+
+    Micro-batches hold at most ``batch_offsets`` records. Large batches are split into
+    one archive file per core so each batch is parsed by all cores; small ones stay one
+    file per batch.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, name: str, batch_offsets: int):
         self.spark = spark
         self.root = work_dir(spark, name)
         self.archive = f"{self.root}/topic"
-        write_archive(SourceTables(spark, source_dir).reading_messages(), self.archive, batch_offsets)
+        cores = spark.sparkContext.defaultParallelism
+        self.files_per_batch = cores if batch_offsets >= 1000 * cores else 1
+        records_per_file = batch_offsets // self.files_per_batch
+        # The archive writer range-partitions the records itself, so the raw scan is used.
+        topic = spark.read.parquet(SourceTables(spark, source_dir).path("reading_messages"))
+        write_archive(topic, self.archive, records_per_file)
 
     def records(self) -> DataFrame:
-        return archive_stream(self.spark, self.archive)
+        return archive_stream(self.spark, self.archive, files_per_trigger=self.files_per_batch)
 
     def classified(self) -> DataFrame:
         return M.classify_records(self.records())
