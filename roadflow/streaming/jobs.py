@@ -117,6 +117,27 @@ def write_routes(path: str):
     return write
 
 
+def start_monitor(records: DataFrame, output_path: str, checkpoint: str, available_now: bool = False):
+    """Start the sensor monitor on a stream of topic records (Kafka or an archive).
+
+    Valid readings (alerts flagged) and malformed records land under ``output_path`` in
+    ``route=valid`` and ``route=malformed`` folders through the exactly-once file sink;
+    rejected well-formed records are dropped. Per-batch counts are reported as observed
+    metrics. Returns the running ``StreamingQuery``.
+    """
+    routed = observe_routes(routed_records(M.classify_records(records)))
+    writer = (
+        routed.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("route")
+        .option("path", output_path)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_monitor(spark: SparkSession, source_dir: str, batch_offsets: int = MONITOR_BATCH_OFFSETS) -> DataFrame:
     """Run the sensor stream monitor over the delivery's topic; return its landed routes
     (one row per valid or malformed record).
@@ -127,20 +148,7 @@ def run_monitor(spark: SparkSession, source_dir: str, batch_offsets: int = MONIT
     """
     run = TopicRun(spark, source_dir, "sensor-monitor", batch_offsets)
     out = run.path("routes")
-    routed = observe_routes(routed_records(run.classified()))
-
-    def start():
-        return (
-            routed.writeStream.format("parquet")
-            .outputMode("append")
-            .partitionBy("route")
-            .option("path", out)
-            .option("checkpointLocation", run.path("checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    sinks.run_with_restart(start)
+    sinks.run_with_restart(lambda: start_monitor(run.records(), out, run.path("checkpoint"), available_now=True))
     return spark.read.parquet(out)
 
 

@@ -118,3 +118,16 @@ def test_replay_end_to_end_routes_every_element(spark, small):
     )
     got = S.replay_end_to_end_job(spark, small)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_monitor_outputs_equal_batch_outputs(spark, small):
+    outputs = S.monitor_outputs(S.run_monitor(spark, small))
+    records = SourceTables(spark, small).reading_messages()
+    valid = _batch_valid(spark, small)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(outputs["valid"]) == rows(valid.select(*outputs["valid"].columns))
+    assert rows(outputs["alerts"]) == rows(M.low_speed_alerts(valid))
+    assert rows(outputs["malformed"]) == rows(M.malformed_messages(records))
