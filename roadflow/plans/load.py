@@ -20,7 +20,7 @@ from roadflow.operators.dimensions import (
 )
 from roadflow.operators.facts import fact_rows, rejected_rows, unseen_facts
 from roadflow.schemas import TYPED_READINGS
-from roadflow.sources.warehouse import FACT_BLOCK, STAR_TABLES, Warehouse, fact_block
+from roadflow.sources.warehouse import FACT_BLOCK, STAR_TABLES, Warehouse, fact_block, remove_own_folder
 
 
 def seed_label_dimensions(wh: Warehouse) -> None:
@@ -65,24 +65,30 @@ def load_fact_traffic(typed: DataFrame, wh: Warehouse) -> None:
     wh.append("fact_traffic", unseen_facts(facts, loaded_ids_near(facts, wh)))
 
 
-def stage_typed(typed: DataFrame, wh: Warehouse) -> DataFrame:
+def stage_typed(typed: DataFrame, wh: Warehouse, path: str) -> DataFrame:
     """Write the parsed feed once to a staging table of this load and read it back.
 
     Parsing every text cell is the costliest step of a load; the dimension and fact
     passes then scan compact typed Parquet instead of parsing the feed again, and the
     lineage of the later passes starts at the staged table.
     """
-    path = f"{wh.root.rstrip('/')}/_staging/typed-{uuid.uuid4().hex[:12]}"
     typed.write.parquet(path)
     return wh.spark.read.schema(TYPED_READINGS).parquet(path)
 
 
 def full_load(typed: DataFrame, wh: Warehouse) -> None:
-    """Seed labels, load time and location members, then facts."""
-    staged = stage_typed(typed, wh)
-    seed_label_dimensions(wh)
-    load_time_location_dimensions(staged, wh)
-    load_fact_traffic(staged, wh)
+    """Seed labels, load time and location members, then facts.
+
+    The staged copy of the parsed feed is made by this run and removed when it ends.
+    """
+    path = f"{wh.root.rstrip('/')}/_staging/typed-{uuid.uuid4().hex[:12]}"
+    try:
+        staged = stage_typed(typed, wh, path)
+        seed_label_dimensions(wh)
+        load_time_location_dimensions(staged, wh)
+        load_fact_traffic(staged, wh)
+    finally:
+        remove_own_folder(wh.spark, path)
 
 
 def quarantine_rejected(typed: DataFrame, wh: Warehouse, path: str) -> DataFrame:
