@@ -1 +1,205 @@
-"""Similar documents."""
+"""Near-duplicate documents by an exact n-gram Jaccard join with adaptive prefixes.
+
+A document is the set of its five-word shingles. With shingles ordered from rare to
+frequent, two similar documents must share some of their first ones. How many first ones a
+document offers, and how many must be shared before a pair is verified, depends on the
+document: each lengthens its prefix as long as the estimated cost of its candidates falls.
+
+Documents with equal sets are one node. Candidates are first verified against the least
+edited document of each shared shingle, and only shingles that still join different
+components give further pairs, so a group of copies costs one comparison per copy instead
+of one per pair. No link between different components is left out.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roadflow.llm.graphs import connected_components
+from roadflow.llm.texts import mix, shingles, text_chunks
+
+MOST_LEVELS = 8
+VERIFICATION_COST = 20  # of one candidate, in shingle look-ups
+FREQUENT_SHARE = 5000  # a shingle is frequent if one in so many documents has it
+BROADCAST_ROWS = 2_000_000  # ids of 8 bytes; longer tables are joined by shuffle
+POSTING = "token long, node long, n int, pos int, level int"
+
+
+def _signed(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64)
+
+
+def _nodes(text: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First shingle, set size and set hash of each text."""
+    n = np.bincount(text, minlength=texts)
+    bounds = np.r_[0, np.cumsum(n)]
+    sums = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
+    return bounds[:-1], n, _signed(mix(sums[bounds[1:]] - sums[bounds[:-1]] + n.astype(np.uint64)))
+
+
+def document_nodes(documents: DataFrame) -> DataFrame:
+    """doc_id, n (set size) and node (hash of the set) of every whole text."""
+
+    def measure(batches):
+        for batch in batches:
+            parts = [(np.zeros(0, np.int64),) * 2]
+            for _, data, bounds in text_chunks(batch.column(1)):
+                parts.append(_nodes(*shingles(data, bounds), len(bounds) - 1)[1:])
+            n, node = (np.concatenate(p) for p in zip(*parts))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n.astype(np.int32)), pa.array(node)], ["doc_id", "n", "node"])
+
+    return documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n int, node long")
+
+
+def frequent_shingles(documents: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of frequent shingles, in hash order.
+
+    Only shingles met twice in a batch are counted, which finds the frequent ones and leaves
+    the many unique ones unshuffled. The counts order the prefixes and never decide a result.
+    At most ``FREQUENT_SHARE`` times the mean set size can be frequent.
+    """
+
+    def repeated(batches):
+        for batch in batches:
+            found = [shingles(data, bounds)[1] for _, data, bounds in text_chunks(batch.column(0))]
+            token, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(_signed(token[count > 1])), pa.array(count[count > 1])], ["token", "count"])
+
+    counts = documents.select("text").mapInArrow(repeated, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
+    frequent = counts.where(F.col("count") >= max(10, total // FREQUENT_SHARE)).toArrow()
+    token, count = frequent["token"].to_numpy().view(np.uint64), frequent["count"].to_numpy()
+    order = np.argsort(token)
+    return token[order], count[order]
+
+
+def prefix_postings(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The prefix of every node: token, node, n, pos (place in the order) and level (shared tokens asked for).
+
+    A level of l lengthens the prefix by l - 1 tokens; pairs must then share l of them.
+    """
+    known, counts = frequent
+
+    def prefixes(text, hashes, texts):
+        place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+        often = np.where(known[place] == hashes, counts[place], 0) if len(known) else np.zeros(len(hashes), np.int64)
+        order = np.lexsort((hashes, often, text))
+        first, n, node = _nodes(text, hashes, texts)
+        sums = np.r_[0, np.cumsum(often[order])]
+        shortest = n - (4 * n + 4) // 5
+        levels = np.arange(1, MOST_LEVELS + 1)
+        met = sums[first[:, None] + np.minimum(shortest[:, None] + levels, n[:, None])] - sums[first][:, None]
+        level = 1 + np.argmin(met * (1 + VERIFICATION_COST / levels), axis=1)
+        pos = np.arange(len(hashes)) - first[text]
+        return hashes[order], pos, pos < (shortest + level)[text], n, node, level
+
+    def post(batches):
+        seen: set[int] = set()  # equal sets are posted once per task
+        for batch in batches:
+            for _, data, bounds in text_chunks(batch.column(0)):
+                text, hashes = shingles(data, bounds)
+                token, pos, kept, n, node, level = prefixes(text, hashes, len(bounds) - 1)
+                fresh = np.zeros(len(n), bool)
+                for i, value in enumerate(node.tolist()):
+                    if value not in seen:
+                        seen.add(value)
+                        fresh[i] = True
+                kept &= fresh[text]
+                text = text[kept]
+                columns = [_signed(token[kept]), node[text], n[text].astype(np.int32), pos[kept].astype(np.int32), level[text].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "n", "pos", "level"])
+
+    return documents.select("text").mapInArrow(post, POSTING)
+
+
+def least_overlap(n: Column, m: Column) -> Column:
+    """Common shingles that sets of these sizes need for a Jaccard similarity of 0.8."""
+    return F.ceil((n + m) * 4 / F.lit(9.0) - 1e-9)
+
+
+def candidates(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) with enough common prefix tokens, from rows that hold two postings of one token."""
+    overlap = least_overlap(F.col("n"), F.col("m"))
+    asked = F.least("level", "level2", overlap)
+    inside = (F.col("pos") < F.col("n") - overlap + asked) & (F.col("pos2") < F.col("m") - overlap + asked)
+    shared = pairs.where(inside & (F.least("n", "m") >= overlap)).groupBy("node", "node2")
+    return shared.agg(F.count("*").alias("shared"), F.first(asked).alias("asked")).where("shared >= asked").select(
+        F.col("node").alias("a"), F.col("node2").alias("b")
+    )
+
+
+def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, shingles) of the documents in ``wanted`` (doc_id, node)."""
+    ids = wanted.select(F.col("doc_id").alias("_id"), "node")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    chosen = documents.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id")).select("node", "text")
+
+    def collect(batches):
+        for batch in batches:
+            for row, data, bounds in text_chunks(batch.column(1)):
+                text, hashes = shingles(data, bounds)
+                ends = np.r_[0, np.cumsum(np.bincount(text, minlength=len(bounds) - 1))].astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(_signed(hashes)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(bounds) - 1), lists], ["node", "shingles"])
+
+    return chosen.mapInArrow(collect, "node long, shingles array<long>")
+
+
+def verified(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
+    """The pairs (a, b) whose whole sets have a Jaccard similarity of 0.8 or more."""
+    spark = documents.sparkSession
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
+    active = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    shingle_sets(documents, nodes.join(active, "node")).write.parquet(f"{folder}/sets")
+    sets = spark.read.schema("node long, shingles array<long>").parquet(f"{folder}/sets")
+    both = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
+    common = F.size(F.array_intersect("first", "second"))
+    both.where(100 * common >= 80 * (F.size("first") + F.size("second") - common)).select("a", "b").write.parquet(f"{folder}/links")
+    return spark.read.schema("a long, b long").parquet(f"{folder}/links")
+
+
+def similar_components(documents: DataFrame, folder: str) -> DataFrame:
+    """Component of every document under links of Jaccard similarity 0.8 or more.
+
+    Columns: doc_id, n_shingles (set size), component_id (smallest doc_id reachable by links).
+    Texts with fewer than five words are one shingle; null texts and texts without words have
+    none and are alone. Equal texts are linked. ``folder`` receives intermediate tables.
+    """
+    spark = documents.sparkSession
+    document_nodes(documents).write.parquet(f"{folder}/documents")
+    owned = spark.read.schema("doc_id long, n int, node long").parquet(f"{folder}/documents")
+    nodes = owned.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    postings = prefix_postings(documents, frequent_shingles(documents, owned.count()))
+
+    least_edited = F.min(F.struct("pos", "node", "n", "level")).alias("p")
+    pivots = postings.groupBy("token").agg(least_edited, F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    pivots.select("token", F.col("p.node").alias("node2"), F.col("p.n").alias("m"), F.col("p.pos").alias("pos2"), F.col("p.level").alias("level2")).write.parquet(f"{folder}/pivots")
+    shared = spark.read.schema("token long, node2 long, m int, pos2 int, level2 int").parquet(f"{folder}/pivots")
+    postings.join(shared, "token").write.parquet(f"{folder}/shared")
+    shared = spark.read.schema(f"{POSTING}, node2 long, m int, pos2 int, level2 int").parquet(f"{folder}/shared")
+    links = verified(candidates(shared.where("node <> node2")), documents, nodes, f"{folder}/first")
+
+    grouped = connected_components(links, f"{folder}/first/components").toDF("node", "component")
+    placed = shared.select("token", "node", "n", "pos", "level").distinct().join(grouped, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed.join(mixed.select("token"), "token").write.parquet(f"{folder}/mixed")
+    placed = spark.read.schema(f"{POSTING}, component long").parquet(f"{folder}/mixed")
+    other = placed.toDF("token", "node2", "m", "pos2", "level2", "component2")
+    shorter = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("node") < F.col("node2")))
+    overlap = least_overlap(F.col("n"), F.col("m"))
+    asked = F.least("level", "level2", overlap)
+    inside = (F.col("pos") < F.col("n") - overlap + asked) & (F.col("pos2") < F.col("m") - overlap + asked)
+    # In a set that is the shorter of a pair, a ninth of the shingles may be missing from the other.
+    early = placed.where("pos < ceil(n / 9.0) + level")
+    crossing = early.join(other, "token").where(shorter & inside & (F.col("component") != F.col("component2")))
+    links = links.union(verified(candidates(crossing), documents, nodes, f"{folder}/second"))
+
+    grouped = connected_components(links, f"{folder}/components").toDF("node", "component")
+    smallest = nodes.join(grouped, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = nodes.join(grouped, "node", "left").join(smallest, "component", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    result = owned.join(named, (owned["node"] == named["node"]) & (owned["n"] > 0), "left")
+    return result.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
