@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-CACHED_WORDS = 500_000  # bounds a worker's memory, not what is encoded
+CACHED_WORDS = 250_000  # bounds a worker's memory, not what is encoded
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 LETTER_RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+")
 MIXED = re.compile(f"[{LETTERS}][^{LETTERS}{SPACE}]|[^{LETTERS}{SPACE}][{LETTERS}]")

@@ -177,6 +177,25 @@ def repeated_starts(documents: DataFrame, folder: str) -> DataFrame:
     return settled.union(few).union(many)
 
 
+def joined_runs(starts: DataFrame) -> DataFrame:
+    """(doc, items): each text's runs of window starts, neighbouring and overlapping ones joined."""
+
+    def join(batches):
+        for batch in batches:
+            lists = []
+            for items in batch.column(1):
+                low, high = (items.values.field(f).to_numpy() for f in ("low", "high"))
+                order = np.argsort(low, kind="stable")
+                low, reach = low[order], np.maximum.accumulate(high[order])
+                new = np.r_[True, low[1:] > reach[:-1] + 1]
+                lists.append([dict(low=a, high=b) for a, b in zip(low[new].tolist(), reach[np.r_[new[1:], True]].tolist())])
+            kind = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, kind)], ["doc", "items"])
+
+    lists = starts.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("items"))
+    return lists.mapInArrow(join, "doc long, items array<struct<low:int,high:int>>")
+
+
 def without_repeats(documents: DataFrame, folder: str) -> DataFrame:
     """Texts without their repeated passages: doc_id, n_bytes, n_removed, n_spans, kept (binary).
 
@@ -186,7 +205,7 @@ def without_repeats(documents: DataFrame, folder: str) -> DataFrame:
     """
     spark = documents.sparkSession
     starts = repeated_starts(documents, folder)
-    starts.groupBy("doc").agg(F.collect_set(F.struct("low", "high")).alias("items")).write.parquet(f"{folder}/repeats")
+    joined_runs(starts).write.parquet(f"{folder}/repeats")
     repeats = spark.read.schema("doc long, items array<struct<low:int,high:int>>").parquet(f"{folder}/repeats")
 
     def remove(batches):

@@ -24,8 +24,9 @@ from roadflow.llm.texts import mix, shingles, text_chunks
 MOST_LEVELS = 8
 VERIFICATION_COST = 20  # of one candidate, in shingle look-ups
 FREQUENT_SHARE = 5000  # a shingle is frequent if one in so many documents has it
-BROADCAST_ROWS = 2_000_000  # ids of 8 bytes; longer tables are joined by shuffle
-POSTING = "token long, node long, n int, pos int, level int"
+BROADCAST_ROWS = 1_000_000  # pairs of 48 bytes; longer tables are joined by shuffle
+GROUP_PAIRS = 500
+POSTING = "token long, node long, place long"  # place holds the token's position, the set size and the level
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -76,7 +77,7 @@ def frequent_shingles(documents: DataFrame, total: int) -> tuple[np.ndarray, np.
 
 
 def prefix_postings(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """The prefix of every node: token, node, n, pos (place in the order) and level (shared tokens asked for).
+    """The prefix of every node: token, node, and place (position in the order, set size, shared tokens asked for).
 
     A level of l lengthens the prefix by l - 1 tokens; pairs must then share l of them.
     """
@@ -108,56 +109,79 @@ def prefix_postings(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray
                         fresh[i] = True
                 kept &= fresh[text]
                 text = text[kept]
-                columns = [_signed(token[kept]), node[text], n[text].astype(np.int32), pos[kept].astype(np.int32), level[text].astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "n", "pos", "level"])
+                columns = [_signed(token[kept]), node[text], pos[kept] << 32 | n[text] << 4 | level[text]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "node", "place"])
 
     return documents.select("text").mapInArrow(post, POSTING)
 
 
+def _unpacked(postings: DataFrame, suffix: str = "") -> DataFrame:
+    """Split ``place`` into pos, n and level (n and pos have 28 bits each)."""
+    place = F.col("place" + suffix)
+    return postings.withColumns({
+        "pos" + suffix: F.shiftright(place, 32).cast("long"), "n" + suffix: F.shiftright(place, 4).bitwiseAND(0xFFFFFFF), "level" + suffix: place.bitwiseAND(15),
+    })
+
+
 def least_overlap(n: Column, m: Column) -> Column:
     """Common shingles that sets of these sizes need for a Jaccard similarity of 0.8."""
     return F.ceil((n + m) * 4 / F.lit(9.0) - 1e-9)
 
 
 def candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) with enough common prefix tokens, from rows that hold two postings of one token."""
-    overlap = least_overlap(F.col("n"), F.col("m"))
+    """Pairs (a, b) with enough common prefix tokens, from rows (node, place, node2, place2) that share a token."""
+    pairs = _unpacked(_unpacked(pairs), "2")
+    overlap = least_overlap(F.col("n"), F.col("n2"))
     asked = F.least("level", "level2", overlap)
-    inside = (F.col("pos") < F.col("n") - overlap + asked) & (F.col("pos2") < F.col("m") - overlap + asked)
-    shared = pairs.where(inside & (F.least("n", "m") >= overlap)).groupBy("node", "node2")
+    inside = (F.col("pos") < F.col("n") - overlap + asked) & (F.col("pos2") < F.col("n2") - overlap + asked)
+    shared = pairs.where(inside & (F.least("n", "n2") >= overlap)).groupBy("node", "node2")
     return shared.agg(F.count("*").alias("shared"), F.first(asked).alias("asked")).where("shared >= asked").select(
         F.col("node").alias("a"), F.col("node2").alias("b")
     )
 
 
-def shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, shingles) of the documents in ``wanted`` (doc_id, node)."""
-    ids = wanted.select(F.col("doc_id").alias("_id"), "node")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    chosen = documents.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id")).select("node", "text")
-
-    def collect(batches):
-        for batch in batches:
-            for row, data, bounds in text_chunks(batch.column(1)):
-                text, hashes = shingles(data, bounds)
-                ends = np.r_[0, np.cumsum(np.bincount(text, minlength=len(bounds) - 1))].astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(_signed(hashes)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(bounds) - 1), lists], ["node", "shingles"])
-
-    return chosen.mapInArrow(collect, "node long, shingles array<long>")
-
-
 def verified(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
-    """The pairs (a, b) whose whole sets have a Jaccard similarity of 0.8 or more."""
+    """The pairs (a, b) whose whole sets have a Jaccard similarity of 0.8 or more.
+
+    The texts of all a that share a b travel to it in groups of about ``GROUP_PAIRS``, each with its
+    own copy of b's text, so neither a hot document nor its partners ever fill one task.
+    """
     spark = documents.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
-    active = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    shingle_sets(documents, nodes.join(active, "node")).write.parquet(f"{folder}/sets")
-    sets = spark.read.schema("node long, shingles array<long>").parquet(f"{folder}/sets")
-    both = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
-    common = F.size(F.array_intersect("first", "second"))
-    both.where(100 * common >= 80 * (F.size("first") + F.size("second") - common)).select("a", "b").write.parquet(f"{folder}/links")
+    sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP_PAIRS).alias("groups"))
+    dealt = pairs.join(sizes, "b").select("b", F.pmod(F.xxhash64("a"), "groups").alias("part"), F.col("a").alias("node"))
+    places = dealt.unionByName(dealt.select("b", "part", F.col("b").alias("node")).distinct())
+    trips = places.join(nodes, "node").groupBy("doc_id").agg(F.collect_list(F.struct("b", "part", "node")).alias("trips"))
+    trips.write.parquet(f"{folder}/trips")
+    trips = spark.read.schema("doc_id long, trips array<struct<b:long,part:long,node:long>>").parquet(f"{folder}/trips")
+    trips = trips.withColumnRenamed("doc_id", "_id")
+    trips = F.broadcast(trips) if pairs.count() <= BROADCAST_ROWS else trips
+    texts = documents.select("doc_id", "text").join(trips, F.col("doc_id") == F.col("_id")).select(F.explode("trips").alias("t"), "text")
+    texts = texts.select("t.*", (F.col("t.node") != F.col("t.b")).alias("other"), "text")
+
+    def compare(batches):
+        at, own = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            key = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            found: list[tuple[int, int]] = []
+            for row, data, bounds in text_chunks(batch.column(4)):
+                text, hashes = shingles(data, bounds)
+                ends = np.r_[0, np.cumsum(np.bincount(text, minlength=len(bounds) - 1))]
+                for i in range(len(bounds) - 1):
+                    mine = hashes[ends[i] : ends[i + 1]]
+                    if key[row + i] != at:
+                        at, own = key[row + i], mine
+                        continue
+                    place = np.minimum(np.searchsorted(own, mine), len(own) - 1)
+                    common = int((own[place] == mine).sum())
+                    if 100 * common >= 80 * (len(own) + len(mine) - common):
+                        found.append((batch.column(2)[row + i].as_py(), at[0]))
+            columns = list(zip(*found)) or [()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+
+    ordered = texts.repartition("b", "part").sortWithinPartitions("b", "part", "other")
+    ordered.mapInArrow(compare, "a long, b long").write.parquet(f"{folder}/links")
     return spark.read.schema("a long, b long").parquet(f"{folder}/links")
 
 
@@ -174,29 +198,28 @@ def similar_components(documents: DataFrame, folder: str) -> DataFrame:
     nodes = owned.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     postings = prefix_postings(documents, frequent_shingles(documents, owned.count()))
 
-    least_edited = F.min(F.struct("pos", "node", "n", "level")).alias("p")
+    least_edited = F.min(F.struct("place", "node")).alias("p")
     pivots = postings.groupBy("token").agg(least_edited, F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    pivots.select("token", F.col("p.node").alias("node2"), F.col("p.n").alias("m"), F.col("p.pos").alias("pos2"), F.col("p.level").alias("level2")).write.parquet(f"{folder}/pivots")
-    shared = spark.read.schema("token long, node2 long, m int, pos2 int, level2 int").parquet(f"{folder}/pivots")
-    postings.join(shared, "token").write.parquet(f"{folder}/shared")
-    shared = spark.read.schema(f"{POSTING}, node2 long, m int, pos2 int, level2 int").parquet(f"{folder}/shared")
+    pivots.select("token", F.col("p.node").alias("node2"), F.col("p.place").alias("place2")).write.parquet(f"{folder}/pivots")
+    pivots = spark.read.schema("token long, node2 long, place2 long").parquet(f"{folder}/pivots")
+    postings.join(pivots, "token").write.parquet(f"{folder}/shared")
+    shared = spark.read.schema(f"{POSTING}, node2 long, place2 long").parquet(f"{folder}/shared")
     links = verified(candidates(shared.where("node <> node2")), documents, nodes, f"{folder}/first")
 
     grouped = connected_components(links, f"{folder}/first/components").toDF("node", "component")
-    placed = shared.select("token", "node", "n", "pos", "level").distinct().join(grouped, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    placed = shared.select("token", "node", "place").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed.join(mixed.select("token"), "token").write.parquet(f"{folder}/mixed")
-    placed = spark.read.schema(f"{POSTING}, component long").parquet(f"{folder}/mixed")
-    other = placed.toDF("token", "node2", "m", "pos2", "level2", "component2")
-    shorter = (F.col("n") < F.col("m")) | ((F.col("n") == F.col("m")) & (F.col("node") < F.col("node2")))
-    overlap = least_overlap(F.col("n"), F.col("m"))
-    asked = F.least("level", "level2", overlap)
-    inside = (F.col("pos") < F.col("n") - overlap + asked) & (F.col("pos2") < F.col("m") - overlap + asked)
-    # In a set that is the shorter of a pair, a ninth of the shingles may be missing from the other.
-    early = placed.where("pos < ceil(n / 9.0) + level")
+    placed.join(mixed.select("token"), "token").select("token", "node", "place", "component").distinct().write.parquet(f"{folder}/mixed")
+    placed = _unpacked(spark.read.schema(f"{POSTING}, component long").parquet(f"{folder}/mixed"))
+    other = placed.select("token", *(F.col(c).alias(c + "2") for c in ("node", "place", "component", "pos", "n", "level")))
+    shorter = (F.col("n") < F.col("n2")) | ((F.col("n") == F.col("n2")) & (F.col("node") < F.col("node2")))
+    overlap = least_overlap(F.col("n"), F.col("n2"))
+    # The rarest common shingle of a linked pair stands this early in both; of the shorter set, at most a ninth is missing.
+    inside = (F.col("pos") <= F.col("n") - overlap) & (F.col("pos2") <= F.col("n2") - overlap)
+    early = placed.where("pos <= ceil(n / 9.0)")
     crossing = early.join(other, "token").where(shorter & inside & (F.col("component") != F.col("component2")))
-    links = links.union(verified(candidates(crossing), documents, nodes, f"{folder}/second"))
+    crossing = crossing.select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct()
+    links = links.union(verified(crossing, documents, nodes, f"{folder}/second"))
 
     grouped = connected_components(links, f"{folder}/components").toDF("node", "component")
     smallest = nodes.join(grouped, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))

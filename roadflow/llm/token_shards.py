@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -44,7 +45,7 @@ class Tokenizer:
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
+        return array("H", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """16-bit ids. A space before a visible character always starts a token, so words can be cached."""
