@@ -3,11 +3,11 @@
 ``try_parse_json`` gives exact JSON types (strings, numbers, objects, arrays, null) and
 rejects truncated text and trailing commas, but it accepts trailing text after the first
 value and rejects the bare tokens ``NaN``, ``Infinity`` and ``-Infinity``. Two steps fix
-both: the text is wrapped as ``[ text ]`` and must parse as an array of exactly one
-value (so anything after the value breaks the parse or adds an element), and when the
-plain parse fails, bare non-finite tokens in value position are rewritten to an
-out-of-range number before a second parse. They stay numbers of the document, and read
-as infinities that later become null.
+both: the text is wrapped as ``[ text, marker ]``, with a checksum of the text as
+marker, and must parse as an array of one value and that marker (so nothing can close
+the array early or follow the value). When the plain parse fails, bare non-finite tokens
+outside string literals can be rewritten to an out-of-range number before a second parse.
+They stay numbers of the document, and read as infinities that later become null.
 """
 
 from __future__ import annotations
@@ -15,27 +15,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A bare NaN / Infinity / -Infinity token after ':', '[' or ',' and before ',', '}' or ']'.
-_NON_FINITE_TOKEN = r"(?<lead>[:\[,]\s*)-?(?:NaN|Infinity)(?=\s*[,}\]])"
+# A bare NaN / Infinity / -Infinity token after ':', '[' or ',' and before ',', '}' or ']';
+# outside of strings, all that follows is text between complete string literals.
+_OUTSIDE_STRINGS = r'(?=(?:[^"]*+"(?:[^"\\]++|\\.)*+")*+[^"]*+$)'
+_NON_FINITE_TOKEN = r"(?<lead>[:\[,]\s*)(?:NaN|-?Infinity)(?=\s*[,}\]])" + _OUTSIDE_STRINGS
 _NON_FINITE_NUMBER = "${lead}1e999"
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def with_single_value(df: DataFrame, text: str, out: str) -> DataFrame:
+def with_single_value(df: DataFrame, text: str, out: str, non_finite: bool = True) -> DataFrame:
     """Adds ``out``: the variant of the text column when it holds exactly one JSON value.
 
+    ``non_finite`` admits bare NaN and infinities as numbers.
+
     Built in stages that each reference earlier columns once, so the parse runs once
     per row and the generated code stays small.
     """
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit("]"))
-    doc = F.coalesce(
-        F.try_parse_json(wrapped),
-        F.try_parse_json(F.regexp_replace(wrapped, _NON_FINITE_TOKEN, _NON_FINITE_NUMBER)),
-    )
+    marker = F.sha2(F.col(text), 256)
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(',"'), marker, F.lit('"]'))
+    doc = F.try_parse_json(wrapped)
+    if non_finite:
+        doc = F.coalesce(doc, F.try_parse_json(F.regexp_replace(wrapped, _NON_FINITE_TOKEN, _NON_FINITE_NUMBER)))
     tmp = f"_{out}_values"
     staged = df.withColumn(tmp, F.try_variant_get(doc, "$", "array<variant>"))
-    return staged.withColumn(out, F.when(F.size(F.col(tmp)) == 1, F.col(tmp)[0])).drop(tmp)
+    marked = F.try_variant_get(F.try_element_at(F.col(tmp), F.lit(2)), "$", "string") == marker
+    return staged.withColumn(out, F.when((F.size(F.col(tmp)) == 2) & marked, F.col(tmp)[0])).drop(tmp)
 
 
 def plan_barrier(df: DataFrame) -> DataFrame:

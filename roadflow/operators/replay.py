@@ -21,7 +21,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
     """file_path, readable, and the array's elements (null when unreadable)."""
     session.configure(files.sparkSession)
     text = trimmed(F.regexp_replace(F.col("content"), "^\ufeff", ""))
-    docs = J.with_single_value(files.select("file_path", "content", text.alias("_text")), "_text", "_doc")
+    docs = J.with_single_value(files.select("file_path", "content", text.alias("_text")), "_text", "_doc", non_finite=False)
     docs = docs.withColumn("readable", J.is_array(F.col("_doc")))
     elements = F.when(F.col("readable"), F.try_variant_get(F.col("_doc"), "$", "array<variant>"))
     return J.plan_barrier(docs.select("file_path", "content", "readable", elements.alias("elements")))

@@ -12,13 +12,16 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV files with every cell as text.
 
     No schema is inferred and none is bound by position: columns are selected later by
-    their header names, so files with reordered or extra columns read the same.
+    their header names, so files with reordered or extra columns read the same. Quoted
+    cells may hold commas, doubled quotes and line breaks; each file is therefore read by
+    one task, and a large feed should come as many files.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
 

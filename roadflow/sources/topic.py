@@ -59,22 +59,35 @@ def kafka_publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> No
 
 def write_archive(records: DataFrame, path: str, records_per_file: int = 100) -> None:
     """Lay out topic records as an archive whose files hold at most ``records_per_file``
-    consecutive offsets of one topic partition."""
+    records in order of arrival, across topic partitions.
+
+    File streams take files by modification time, so the files are stamped in that order:
+    a watermark then advances with the arrivals, and not with whichever file came first."""
     cols = [f.name for f in TOPIC_RECORD.fields]
     if "headers" in records.columns:
         cols.append("headers")
-    # Range partitioning keeps offsets in order while splitting a large topic partition
-    # over several tasks; one task per file's worth of records (up to four per core) keeps
-    # files close to the bound instead of many small ones.
+    # One task per file's worth of records keeps files close to the bound; beyond four tasks
+    # per core, each task writes up to a million records as several files.
     cores = records.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(-(-records.count() // records_per_file), 4 * cores))
+    total = records.count()
+    tasks = max(1, min(-(-total // records_per_file), max(4 * cores, total // 1_000_000)))
     (
         records.select(*cols)
-        .repartitionByRange(tasks, "partition", "offset")
-        .sortWithinPartitions("partition", "offset")
+        .repartitionByRange(tasks, "timestamp", "partition", "offset")
+        .sortWithinPartitions("timestamp", "partition", "offset")
         .write.option("maxRecordsPerFile", records_per_file)
         .parquet(path)
     )
+    _stamp_in_name_order(records.sparkSession, path)
+
+
+def _stamp_in_name_order(spark: SparkSession, path: str) -> None:
+    """Set the files' modification times a second apart, in the order of their names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")), key=lambda f: f.getPath().getName())
+    for age, file in enumerate(reversed(files)):
+        fs.setTimes(file.getPath(), file.getModificationTime() // 1000 * 1000 - 1000 * age, -1)
 
 
 def archive_schema(with_headers: bool):

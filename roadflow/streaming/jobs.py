@@ -40,8 +40,7 @@ class TopicRun:
     """A staged topic archive plus a work folder for one streaming job run.
 
     Micro-batches hold at most ``batch_offsets`` records. Large batches are split into
-    one archive file per core so each batch is parsed by all cores; small ones stay one
-    file per batch.
+    files of at least a thousand records, up to one per core, which are parsed in parallel.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, name: str, batch_offsets: int):
@@ -49,7 +48,7 @@ class TopicRun:
         self.root = work_dir(spark, name)
         self.archive = f"{self.root}/topic"
         cores = spark.sparkContext.defaultParallelism
-        self.files_per_batch = cores if batch_offsets >= 1000 * cores else 1
+        self.files_per_batch = max(1, min(cores, batch_offsets // 1000))
         records_per_file = batch_offsets // self.files_per_batch
         # The archive writer range-partitions the records itself, so the raw scan is used.
         topic = spark.read.parquet(SourceTables(spark, source_dir).path("reading_messages"))
@@ -149,7 +148,8 @@ def run_monitor(spark: SparkSession, source_dir: str, batch_offsets: int = MONIT
     run = TopicRun(spark, source_dir, "sensor-monitor", batch_offsets)
     out = run.path("routes")
     sinks.run_with_restart(lambda: start_monitor(run.records(), out, run.path("checkpoint"), available_now=True))
-    return spark.read.parquet(out)
+    fields = ROUTED_SCHEMA.replace("route string, ", "")
+    return spark.read.schema(f"{fields}, route string").parquet(out)
 
 
 def monitor_outputs(routes: DataFrame) -> dict[str, DataFrame]:

@@ -34,7 +34,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All landed micro-batches; ``batch_id`` comes from the folder names."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    return spark.read.schema(f"{schema}, batch_id bigint").option("basePath", path).parquet(path)
 
 
 def latest_versions(landed: DataFrame, keys: Sequence[str], version: str = "batch_id") -> DataFrame:
@@ -90,9 +90,7 @@ def foreach_batch_sink(
     return start
 
 
-def run_with_restart(
-    start: Callable[[], StreamingQuery], stop_after_batches: int = 1, timeout_s: float = 1800.0
-) -> None:
+def run_with_restart(start: Callable[[], StreamingQuery], stop_after_batches: int = 1) -> None:
     """Run a query, stop it after its first micro-batches, then resume it from its
     checkpoint until all available input is processed.
 
@@ -100,17 +98,13 @@ def run_with_restart(
     which the sinks above absorb without duplicates.
     """
     query = start()
-    deadline = time.time() + timeout_s
-    while query.isActive and time.time() < deadline:
+    while query.isActive:
         progress = query.lastProgress
         if progress and progress.get("batchId", -1) + 1 >= stop_after_batches:
             break
         time.sleep(0.05)
     query.stop()
     query = start()
-    query.awaitTermination(max(1.0, deadline - time.time()))
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("streaming query did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

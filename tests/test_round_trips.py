@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 
@@ -52,3 +53,13 @@ def test_console_sink_prints_batches(spark, scratch):
     query.processAllAvailable()
     query.stop()
     assert query.exception() is None
+
+
+def test_quoted_csv_cells(spark, scratch):
+    """The notes are made up for the test."""
+    notes = ['said "heavy", then cleared', "two\nlines", "plain"]
+    path = os.path.join(scratch, "quoted.csv")
+    with open(path, "w", newline="") as fh:
+        csv.writer(fh).writerows([["Row_Id", "Weather_Conditions", "Traffic_Volume"], *([i, n, 10 + i] for i, n in enumerate(notes))])
+    rows = read_feed_csv(spark, path).orderBy("Row_Id").collect()
+    assert [(r.Weather_Conditions, r.Traffic_Volume) for r in rows] == [(n, str(10 + i)) for i, n in enumerate(notes)]

@@ -131,3 +131,12 @@ def test_monitor_outputs_equal_batch_outputs(spark, small):
     assert rows(outputs["valid"]) == rows(valid.select(*outputs["valid"].columns))
     assert rows(outputs["alerts"]) == rows(M.low_speed_alerts(valid))
     assert rows(outputs["malformed"]) == rows(M.malformed_messages(records))
+
+
+def test_watermarked_deduplication_keeps_on_time_readings(spark, small, monkeypatch):
+    """Over many micro-batches, every key with a record that came within the delay is kept."""
+    monkeypatch.setattr(S, "ANALYTIC_BATCH_OFFSETS", 100)
+    kept = S.stream_dedup_watermarked_job(spark, small).select("reading_time", "traffic_volume").distinct()
+    records = M.classify_records(SourceTables(spark, small).reading_messages())
+    prompt = M.valid_readings(records.where("well_formed")).where("arrival_time < cast(reading_time as timestamp) + interval 1 hour")
+    assert prompt.select("reading_time", "traffic_volume").distinct().exceptAll(kept).count() == 0
