@@ -23,7 +23,7 @@ from roadflow.llm.texts import mix, shingles, text_chunks
 
 MOST_LEVELS = 8
 VERIFICATION_COST = 20  # of one candidate, in shingle look-ups
-FREQUENT_SHARE = 5000  # a shingle is frequent if one in so many documents has it
+FREQUENT_SHARE = 25_000  # a shingle is frequent if one in so many documents has it
 BROADCAST_ROWS = 1_000_000  # pairs of 48 bytes; longer tables are joined by shuffle
 GROUP_PAIRS = 500
 POSTING = "token long, node long, place long"  # place holds the token's position, the set size and the level
