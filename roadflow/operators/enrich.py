@@ -9,23 +9,6 @@ from roadflow.functions.metrics import peak_category, total_emissions_estimate,
 from roadflow.schemas import ENRICHED_COLUMNS, MEASURES
 
 
-# Largest dimension, in rows, that the star join broadcasts. Time and location members
-# grow with the time span and the number of detectors, not with readings; a dimension
-# above the bound is joined by shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The dimension marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count reads Parquet footers only, so the check is cheap; above the bound the
-    join falls back to a shuffle join, where adaptive execution splits skewed keys.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def star_join(
     fact: DataFrame,
     dim_time: DataFrame,
@@ -38,18 +21,18 @@ def star_join(
     """Enriched readings: one row per fact whose time member has a known timestamp.
 
     Inner joins on the surrogate keys, so a fact whose key has no member is left out.
-    The label dimensions are seeded and tiny and are broadcast; time and location are
-    broadcast only when their row count is within ``BROADCAST_MAX_ROWS``.
+    The label dimensions are seeded and tiny and are broadcast; how time and
+    location are joined is left to Spark, which knows their size in bytes.
     ``max_id`` optionally restricts the scope to fact ids up to that value.
     """
     if max_id is not None:
         fact = fact.where(F.col("traffic_id") <= F.lit(max_id))
-    time = bounded_broadcast(dim_time.where(F.col("timestamp").isNotNull()))
+    time = dim_time.where(F.col("timestamp").isNotNull())
     joined = (
         fact.join(time, "time_id")
         .join(F.broadcast(dim_weather), "weather_id")
         .join(F.broadcast(dim_incident), "incident_id")
-        .join(bounded_broadcast(dim_location), "location_id")
+        .join(dim_location, "location_id")
         .join(F.broadcast(dim_congestion), "congestion_id")
     )
     return joined.select(

@@ -21,12 +21,10 @@ REJECT_REASONS = ("unknown_weather", "unknown_incident", "unknown_congestion", "
 def _attach_location(rows: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Left join on the (lanes, density) pair, nulls matching nulls.
 
-    The dimension is broadcast when its row count is within the star join's bound;
-    otherwise the join shuffles, and adaptive execution splits a hot location.
+    Spark broadcasts a small dimension; otherwise the join shuffles, and adaptive execution
+    splits a hot location.
     """
-    from roadflow.operators.enrich import bounded_broadcast
-
-    dim = bounded_broadcast(dim_location).select(
+    dim = dim_location.select(
         "location_id",
         F.col("number_of_lanes").alias("_dim_lanes"),
         F.col("population_density").alias("_dim_density"),

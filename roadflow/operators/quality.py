@@ -97,8 +97,8 @@ def unparseable_value_profile(raw: DataFrame) -> DataFrame:
 
 
 def _case_fold(c: F.Column) -> F.Column:
-    # Upper then lower case approximates full Unicode case folding (for example 'ß' -> 'ss').
-    return F.lower(F.upper(c))
+    # Upper then lower case approximates full Unicode case folding (for example 'ß' -> 'ss'; the long s needs its own step).
+    return F.lower(F.upper(F.translate(c, "ſ", "s")))
 
 
 def label_spelling_variants(raw: DataFrame) -> DataFrame:
@@ -182,6 +182,14 @@ def feed_validation_flags(typed: DataFrame, threshold: float = LOW_SPEED_THRESHO
     )
 
 
+def usual_speeds(typed: DataFrame) -> DataFrame:
+    """Number and mean speed of each sensor's valid readings per hour of the day, on any date."""
+    valid = distinct_rows(typed).where(is_valid_reading() & F.col("sensor_id").isNotNull())
+    return valid.groupBy("sensor_id", F.hour("timestamp").alias("hour")).agg(
+        F.count("*").alias("usual_readings"), F.avg("traffic_speed").alias("usual_speed")
+    )
+
+
 def sensor_daily_summary(typed: DataFrame) -> DataFrame:
     """Per sensor and calendar day: distinct readings, total volume, slowest speed."""
     rows = distinct_rows(typed).where(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull())

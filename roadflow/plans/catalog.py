@@ -23,11 +23,15 @@ def typed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _feed_signature(spark: SparkSession, path: str) -> tuple:
+    """Path, length and modification time of every file of the feed."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    return (status.getModificationTime(), status.getLen())
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:

@@ -47,22 +47,21 @@ def load_time_location_dimensions(typed: DataFrame, wh: Warehouse) -> dict[str,
     return {"dim_time": wh.read("dim_time").count(), "dim_location": wh.read("dim_location").count()}
 
 
-def loaded_ids_near(facts: DataFrame, wh: Warehouse) -> DataFrame:
-    """Ids of loaded facts in the id blocks that ``facts`` fall into.
+def loaded_ids_near(typed: DataFrame, wh: Warehouse) -> DataFrame:
+    """Ids of loaded facts in the id blocks between the feed's smallest and largest row id.
 
-    The blocks of the new facts are few (their id range over 2**24) and are fetched to
-    the driver; the stored fact table is then scanned only in those block folders, so an
-    incremental load does not shuffle every fact ever loaded.
+    The stored fact table is scanned only in those block folders, so an incremental load
+    does not shuffle every fact ever loaded.
     """
-    blocks = [r[0] for r in facts.select(fact_block(F.col("traffic_id"))).distinct().collect()]
-    stored = wh.read_stored("fact_traffic")
-    return stored.where(F.col(FACT_BLOCK).isin(blocks)).select("traffic_id")
+    low, high = typed.agg(F.min(fact_block(F.col("row_id"))), F.max(fact_block(F.col("row_id")))).first()
+    near = F.lit(False) if low is None else F.col(FACT_BLOCK).between(low, high)
+    return wh.read_stored("fact_traffic").where(near).select("traffic_id")
 
 
 def load_fact_traffic(typed: DataFrame, wh: Warehouse) -> None:
     """Append the feed's facts that the fact table does not hold yet."""
     facts = fact_rows(typed, wh.read("dim_location"), label_dimensions(wh))
-    wh.append("fact_traffic", unseen_facts(facts, loaded_ids_near(facts, wh)))
+    wh.append("fact_traffic", unseen_facts(facts, loaded_ids_near(typed, wh)))
 
 
 def stage_typed(typed: DataFrame, wh: Warehouse, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import messages as M
 from roadflow.operators import replay as R
+from roadflow.operators.reconcile import reading_slots, slots_per_day
 from roadflow.plans.catalog import typed_feed
 from roadflow.session import work_dir
 from roadflow.sources.tables import SourceTables
@@ -46,6 +47,17 @@ def low_speed_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.low_speed_alerts(M.valid_readings(M.parse_messages(_records(spark, source_dir))))
 
 
+def feed_topic_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, how many readings the feed and the topic both delivered, alike or not.
+
+    The slots are stored in one folder per status, so those that don't agree can be looked up.
+    """
+    path = work_dir(spark, "reconciliation")
+    slots = reading_slots(typed_feed(spark, source_dir), M.valid_readings(M.parse_messages(_records(spark, source_dir))))
+    slots.write.partitionBy("status").parquet(path)
+    return slots_per_day(spark.read.schema(slots.schema).parquet(path))
+
+
 def fill_message_defaults_job(spark: SparkSession, source_dir: str) -> DataFrame:
     filled = M.fill_message_defaults(M.parse_messages(_records(spark, source_dir)))
     return filled.select("partition", "offset", "reading_time", "traffic_speed", "speed_unit", "direction")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import quality, quantiles
 from roadflow.plans.catalog import enriched, typed_feed
+from roadflow.schemas import MEASURES
 from roadflow.session import work_dir
 from roadflow.sources.tables import SourceTables
 
@@ -50,16 +51,16 @@ def approx_speed_percentiles_by_hour_job(spark: SparkSession, source_dir: str) -
     return quality.approx_speed_percentiles_by_hour(typed_feed(spark, source_dir))
 
 
-def _materialized_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+def _materialized_enriched(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
     """Enriched readings written once to the shared folder, so that the many quartile
     passes scan Parquet (with pushed-down range filters) instead of redoing the joins."""
     path = work_dir(spark, "enriched")
-    enriched(spark, source_dir).write.parquet(path)
+    enriched(spark, source_dir).select(*(columns or "*")).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def exact_quartiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = _materialized_enriched(spark, source_dir)
+    rows = _materialized_enriched(spark, source_dir, *MEASURES)
     return quantiles.quartile_frame(rows, quantiles.exact_quartiles(rows))
 
 

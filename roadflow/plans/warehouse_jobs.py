@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.operators import dimensions as dims
 from roadflow.operators.facts import key_lookups
+from roadflow.operators.typed import distinct_rows, typed_readings
 from roadflow.plans import load
 from roadflow.plans.catalog import fresh_warehouse, loaded_warehouse, typed_feed
 from roadflow.session import work_dir
+from roadflow.sources.feed import read_feed_csv
 
 
 def typed_readings_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +74,15 @@ def warehouse_full_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.table_counts(wh)
 
 
+def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load an empty warehouse from headed CSV files; every distinct row and whether it was loaded."""
+    wh = fresh_warehouse(spark)
+    typed = typed_readings(read_feed_csv(spark, path))
+    load.full_load(typed, wh)
+    facts = wh.read("fact_traffic").select(F.col("traffic_id").alias("row_id"), F.lit(True).alias("loaded"))
+    return distinct_rows(typed).join(facts, "row_id", "left").fillna(False, ["loaded"])
+
+
 def fact_preview_job(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` complete fact rows by fact id (a top-k, not a sort of the table)."""
     fact = loaded_warehouse(spark, source_dir).read("fact_traffic")

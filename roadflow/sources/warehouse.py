@@ -82,9 +82,9 @@ class Warehouse:
         schema = STAR_SCHEMAS[table]
         out = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         if table == "fact_traffic":
-            out.withColumn(FACT_BLOCK, fact_block(F.col("traffic_id"))).write.mode("append").partitionBy(
-                FACT_BLOCK
-            ).parquet(self.path(table))
+            # Each block is gathered before the write, in several tasks if it is large, so it gets few files.
+            blocks = out.withColumn(FACT_BLOCK, fact_block(F.col("traffic_id"))).hint("rebalance", FACT_BLOCK)
+            blocks.write.mode("append").partitionBy(FACT_BLOCK).parquet(self.path(table))
         else:
             out.write.mode("append").parquet(self.path(table))
 

@@ -7,16 +7,22 @@ resumes from the checkpoint, and returns the final contents of its output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.metrics import time_key
 from roadflow.operators import messages as M
+from roadflow.operators.quality import usual_speeds
 from roadflow.operators.sessions import congestion_sessions
+from roadflow.plans.catalog import typed_feed
 from roadflow.schemas import LOW_SPEED_THRESHOLD
 from roadflow.session import work_dir
 from roadflow.sources.tables import SourceTables
 from roadflow.sources.topic import archive_stream, write_archive
+from roadflow.sources.warehouse import remove_own_folder
 from roadflow.streaming import sinks
 
 # Micro-batch bound of the sensor monitor: at most this many topic offsets per batch.
@@ -29,11 +35,6 @@ PARSED_SCHEMA = (
     "traffic_speed double, traffic_density double, travel_time double, delay_reduction double, "
     "emission_levels double, queue_length_reduction double, sensor_id string, speed_unit string, direction string"
 )
-ALERT_SCHEMA = (
-    "partition int, offset bigint, reading_time timestamp_ntz, traffic_speed double, traffic_volume double, "
-    "sensor_id string, alert_type string"
-)
-MALFORMED_SCHEMA = "partition int, offset bigint, raw_text string"
 
 
 class TopicRun:
@@ -60,6 +61,11 @@ class TopicRun:
     def classified(self) -> DataFrame:
         return M.classify_records(self.records())
 
+    def finish(self, start: Callable[[], StreamingQuery]) -> None:
+        """Run a query over all records, with a stop in between, then remove the staged topic."""
+        sinks.run_with_restart(start)
+        remove_own_folder(self.spark, self.archive)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -70,26 +76,28 @@ def _valid(classified: DataFrame) -> DataFrame:
 
 def _append_job(run: TopicRun, stream: DataFrame, name: str) -> DataFrame:
     out, chk = run.path(name), run.path(f"{name}-checkpoint")
-    sinks.run_with_restart(sinks.file_sink(stream, out, chk))
-    return run.spark.read.parquet(out)
+    run.finish(sinks.file_sink(stream, out, chk))
+    return run.spark.read.schema(stream.schema).parquet(out)
 
 
-ROUTED_SCHEMA = f"route string, alert boolean, {PARSED_SCHEMA}, raw_text string"
+ROUTED_SCHEMA = f"{PARSED_SCHEMA}, raw_text string, route string"
 
 
 def routed_records(classified: DataFrame, threshold: float = LOW_SPEED_THRESHOLD) -> DataFrame:
-    """Valid and malformed records in one frame: ``route`` is valid or malformed, ``alert``
-    marks valid readings below the speed threshold. Rejected well-formed records are
-    dropped; they are counted as records minus the other routes."""
+    """One row for each output that a record goes to, named by ``route``: valid, alert
+    (valid readings below the speed threshold, which are in both) or malformed. Rejected
+    well-formed records go nowhere; they are counted as records minus valid and malformed."""
     valid = M.is_valid_flag()
-    route = F.when(valid, F.lit("valid")).when(~F.col("well_formed"), F.lit("malformed"))
-    alert = valid & (F.col("traffic_speed") < F.lit(threshold))
+    routes = F.array(
+        F.when(valid, F.lit("valid")),
+        F.when(valid & (F.col("traffic_speed") < F.lit(threshold)), F.lit("alert")),
+        F.when(~F.col("well_formed"), F.lit("malformed")),
+    )
     return classified.select(
-        route.alias("route"),
-        F.coalesce(alert, F.lit(False)).alias("alert"),
         *M.PARSED_COLUMNS,
         F.when(~F.col("well_formed"), F.col("raw_text")).alias("raw_text"),
-    ).where(F.col("route").isNotNull())
+        F.explode(F.array_compact(routes)).alias("route"),
+    )
 
 
 MONITOR_METRICS = "monitor_counts"
@@ -101,27 +109,17 @@ def observe_routes(routed: DataFrame) -> DataFrame:
     return routed.observe(
         MONITOR_METRICS,
         F.count_if(F.col("route") == "valid").alias("valid"),
-        F.count_if(F.col("alert")).alias("alerts"),
+        F.count_if(F.col("route") == "alert").alias("alerts"),
         F.count_if(F.col("route") == "malformed").alias("malformed"),
     )
 
 
-def write_routes(path: str):
-    """``foreachBatch`` body of the monitor: one idempotent write per micro-batch of the
-    batch's valid readings (alerts flagged) and malformed records, split by route."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("route").parquet(sinks.batch_folder(path, batch_id))
-
-    return write
-
-
 def start_monitor(records: DataFrame, output_path: str, checkpoint: str, available_now: bool = False):
     """Start the sensor monitor on a stream of topic records (Kafka or an archive).
 
-    Valid readings (alerts flagged) and malformed records land under ``output_path`` in
-    ``route=valid`` and ``route=malformed`` folders through the exactly-once file sink;
-    rejected well-formed records are dropped. Per-batch counts are reported as observed
+    Valid readings, alerts and malformed records land under ``output_path`` in folders
+    ``route=valid``, ``route=alert`` and ``route=malformed`` through the exactly-once file
+    sink, which others can read as a stream; rejected well-formed records are dropped. Per-batch counts are reported as observed
     metrics. Returns the running ``StreamingQuery``.
     """
     routed = observe_routes(routed_records(M.classify_records(records)))
@@ -139,59 +137,65 @@ def start_monitor(records: DataFrame, output_path: str, checkpoint: str, availab
 
 def run_monitor(spark: SparkSession, source_dir: str, batch_offsets: int = MONITOR_BATCH_OFFSETS) -> DataFrame:
     """Run the sensor stream monitor over the delivery's topic; return its landed routes
-    (one row per valid or malformed record).
+    (one row per record and output).
 
-    Routes land through the file sink, split into ``route=valid`` and ``route=malformed``
-    folders; its commit log makes every record land exactly once across retries and
-    restarts, and readers see only committed batches.
+    The file sink's commit log makes every record land exactly once in each of its outputs
+    across retries and restarts, and readers see only committed batches.
     """
     run = TopicRun(spark, source_dir, "sensor-monitor", batch_offsets)
     out = run.path("routes")
-    sinks.run_with_restart(lambda: start_monitor(run.records(), out, run.path("checkpoint"), available_now=True))
-    fields = ROUTED_SCHEMA.replace("route string, ", "")
-    return spark.read.schema(f"{fields}, route string").parquet(out)
+    run.finish(lambda: start_monitor(run.records(), out, run.path("checkpoint"), available_now=True))
+    return spark.read.schema(ROUTED_SCHEMA).parquet(out)
 
 
 def monitor_outputs(routes: DataFrame) -> dict[str, DataFrame]:
     """The monitor's three outputs from its landed routes."""
-    valid = routes.where(F.col("route") == "valid")
+    alerts = routes.where(F.col("route") == "alert").select(*M.PARSED_COLUMNS)
     return {
-        "valid": valid.select(*M.PARSED_COLUMNS),
-        "alerts": M.low_speed_alerts(valid.where("alert").select(*M.PARSED_COLUMNS)),
+        "valid": routes.where(F.col("route") == "valid").select(*M.PARSED_COLUMNS),
+        "alerts": M.low_speed_alerts(alerts),
         "malformed": routes.where(F.col("route") == "malformed").select("partition", "offset", "raw_text"),
     }
 
 
 def sensor_stream_monitor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the topic as a stream, land valid readings, alerts and malformed records,
-    and account for them per route."""
-    routes = run_monitor(spark, source_dir)
-    counts = routes.groupBy("route").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("alert")).alias("alerts")
-    ).collect()
-    by_route = {r["route"]: r for r in counts}
-    rows = [
-        ("valid", by_route["valid"]["messages"] if "valid" in by_route else 0),
-        ("alert", by_route["valid"]["alerts"] if "valid" in by_route else 0),
-        ("malformed", by_route["malformed"]["messages"] if "malformed" in by_route else 0),
-    ]
-    return spark.createDataFrame(rows, "route string, messages bigint")
-
-
-def stream_micro_batch_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    and count each output, empty ones included."""
+    landed = run_monitor(spark, source_dir).groupBy("route").agg(F.count("*").alias("messages"))
+    outputs = spark.createDataFrame([("valid",), ("alert",), ("malformed",)], "route string")
+    return outputs.join(landed, "route", "left").select("route", F.coalesce("messages", F.lit(0)).alias("messages"))
+
+
+def stream_micro_batch_counts_job(spark: SparkSession, source_dir: str, batch_offsets: int = MONITOR_BATCH_OFFSETS) -> DataFrame:
     """Valid rows per micro-batch as the stream runs, as (batch, valid_rows).
 
-    Each micro-batch lands its routed records in its own ``batch_id`` folder, replaced if
-    the batch is retried, so the counts per batch are exact.
+    Each micro-batch writes its count to a folder of its own, replaced if the batch is
+    retried. Batches without valid rows have a count of 0.
     """
-    run = TopicRun(spark, source_dir, "stream-batch-counts", MONITOR_BATCH_OFFSETS)
-    out = run.path("routes")
-    start = sinks.foreach_batch_sink(routed_records(run.classified()), write_routes(out), run.path("checkpoint"))
-    sinks.run_with_restart(start)
-    fields = ROUTED_SCHEMA.replace("route string, ", "")
-    routes = sinks.read_batches(spark, out, f"{fields}, route string")
-    valid = F.count_if(F.col("route") == "valid").alias("valid_rows")
-    return routes.groupBy(F.col("batch_id").alias("batch")).agg(valid)
+    run = TopicRun(spark, source_dir, "stream-batch-counts", batch_offsets)
+    out = run.path("counts")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch.agg(F.count_if(M.is_valid_flag()).alias("valid_rows")), out, batch_id)
+
+    run.finish(sinks.foreach_batch_sink(run.classified(), count, run.path("checkpoint")))
+    return sinks.read_batches(spark, out, "valid_rows long").select(F.col("batch_id").alias("batch"), "valid_rows")
+
+
+def stream_alert_dispatch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish low-speed alerts with the sensor's usual speed at that hour of the day.
+
+    The output is an append-only file sink that others can read as a stream. Alerts
+    without earlier readings are published too, with 0 usual readings.
+    """
+    run = TopicRun(spark, source_dir, "alert-dispatch", ANALYTIC_BATCH_OFFSETS)
+    usual_speeds(typed_feed(spark, source_dir)).write.parquet(run.path("usual"))
+    usual = spark.read.parquet(run.path("usual"))
+    alerts = M.low_speed_alerts(_valid(run.classified())).withColumn("hour", F.hour("reading_time"))
+    dispatched = alerts.join(usual, ["sensor_id", "hour"], "left").select(
+        *M.ALERT_COLUMNS, F.coalesce("usual_readings", F.lit(0).cast("long")).alias("usual_readings"), "usual_speed"
+    )
+    return _append_job(run, dispatched, "alerts")
 
 
 def stream_valid_readings_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,8 +218,7 @@ def stream_landing_exactly_once_job(spark: SparkSession, source_dir: str) -> Dat
     """Land valid readings batch by batch; retried batches replace their own partial writes."""
     run = TopicRun(spark, source_dir, "stream-landing", MONITOR_BATCH_OFFSETS)
     landing = run.path("landing")
-    start = sinks.foreach_batch_sink(_valid(run.classified()), sinks.batch_writer(landing), run.path("checkpoint"))
-    sinks.run_with_restart(start)
+    run.finish(sinks.foreach_batch_sink(_valid(run.classified()), sinks.batch_writer(landing), run.path("checkpoint")))
     return sinks.read_batches(spark, landing, PARSED_SCHEMA).drop("batch_id")
 
 
@@ -263,7 +266,7 @@ def stream_dedup_watermarked_job(spark: SparkSession, source_dir: str, delay: st
 def _upsert_job(run: TopicRun, aggregated: DataFrame, keys: list[str], name: str, schema: str) -> DataFrame:
     out = run.path(name)
     start = sinks.foreach_batch_sink(aggregated, sinks.batch_writer(out), run.path(f"{name}-checkpoint"), "update")
-    sinks.run_with_restart(start)
+    run.finish(start)
     return sinks.latest_versions(sinks.read_batches(run.spark, out, schema), keys)
 
 

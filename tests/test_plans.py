@@ -47,13 +47,3 @@ def test_report_totals_read_only_needed_fact_columns(spark, small):
     plan = _plan(report_jobs.volume_by_weather_job(spark, small))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "traffic_volume" in line)
     assert "traffic_speed" not in scan and "emission_levels" not in scan
-
-
-def test_dimension_broadcast_is_bounded(spark):
-    from roadflow.operators.enrich import bounded_broadcast
-
-    dim = spark.range(10).withColumnRenamed("id", "k")
-    within = bounded_broadcast(dim, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    above = bounded_broadcast(dim, max_rows=9)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in within.lower()
-    assert "broadcast" not in above.lower()

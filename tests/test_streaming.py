@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from roadflow.operators import messages as M
@@ -140,3 +142,23 @@ def test_watermarked_deduplication_keeps_on_time_readings(spark, small, monkeypa
     records = M.classify_records(SourceTables(spark, small).reading_messages())
     prompt = M.valid_readings(records.where("well_formed")).where("arrival_time < cast(reading_time as timestamp) + interval 1 hour")
     assert prompt.select("reading_time", "traffic_volume").distinct().exceptAll(kept).count() == 0
+
+
+def test_topic_with_rejected_readings_only(spark, scratch):
+    """A made-up reading with a negative speed is well-formed but invalid: no output gets it, and every batch counts 0."""
+    bad = '{"Timestamp": "2025-01-01 00:00:00", "Traffic_Volume": 1, "Traffic_Speed": -1}'
+    records = SourceTables(spark, scratch)
+    fields = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/reading_messages.parquet")
+    fields.limit(250).withColumn("value", F.lit(bad).cast(fields.schema["value"].dataType)).write.parquet(records.path("reading_messages"))
+    assert {r.route: r.messages for r in S.sensor_stream_monitor_job(spark, scratch).collect()} == {"valid": 0, "alert": 0, "malformed": 0}
+    counts = S.stream_micro_batch_counts_job(spark, scratch).collect()
+    assert len(counts) > 1 and {r.valid_rows for r in counts} == {0}
+
+
+def test_micro_batch_counts_and_dispatched_alerts(spark, small, monkeypatch):
+    monkeypatch.setattr(S, "ANALYTIC_BATCH_OFFSETS", 300)
+    valid = _batch_valid(spark, small)
+    assert S.stream_micro_batch_counts_job(spark, small).agg(F.sum("valid_rows")).first()[0] == valid.count()
+    sent = S.stream_alert_dispatch_job(spark, small)
+    assert _same_rows(sent.drop("usual_readings", "usual_speed"), M.low_speed_alerts(valid))
+    assert sent.where("(usual_readings = 0) <> (usual_speed is null)").count() == 0

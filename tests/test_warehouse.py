@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import functions as F
 
 from roadflow.operators import dimensions as D
@@ -20,6 +22,8 @@ def test_second_load_changes_nothing_and_keys_resolve(spark, small):
     wh = fresh_warehouse(spark)
     load.full_load(typed, wh)
     first = _counts(wh)
+    files = wh.read_stored("fact_traffic").select("id_block", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("id_block").count().agg(F.max("count")).first()[0] == 1
     ids = {t: wh.read(t).collect() for t in ("dim_location", "dim_time")}
     load.full_load(typed, wh)
     assert _counts(wh) == first
@@ -97,3 +101,37 @@ def test_sensor_reading_gaps_against_brute_force(spark):
         ("A", h("2025-01-01 01:00:00"), h("2025-01-01 02:00:00"), 2),
         ("A", h("2025-01-01 05:00:00"), h("2025-01-01 23:00:00"), 19),
     ]
+
+
+def test_load_from_csv_files_with_quoted_cells(spark, scratch):
+    """The sensor names are made up for the test."""
+    from roadflow.plans.warehouse_jobs import load_csv_files
+    from roadflow.schemas import FEED_COLUMNS
+
+    sensors = ['north "A", ramp', "two\nlines", " blanks ", ""]
+    labels = {"Weather_Conditions": "Clear", "Traffic_Incidents": "Minor", "Congestion_Level": "Low", "Timestamp": "2025-01-01 00:00:00"}
+    with open(f"{scratch}/feed.csv", "w", newline="") as fh:
+        writer = csv.DictWriter(fh, FEED_COLUMNS, restval="1.5")
+        writer.writeheader()
+        for i, sensor in enumerate(sensors):
+            writer.writerow(labels | {"Row_Id": i, "Sensor_Id": sensor})
+        writer.writerow(labels | {"Row_Id": 4, "Sensor_Id": "x", "Weather_Conditions": "Hail, heavy"})
+        writer.writerow(labels | {"Row_Id": 4, "Sensor_Id": "x", "Weather_Conditions": "Hail, heavy"})
+    rows = load_csv_files(spark, scratch).orderBy("row_id").collect()
+    assert [(r.sensor_id, r.loaded) for r in rows] == [*((s or None, True) for s in sensors), ("x", False)]
+
+
+def test_reconciled_slots(spark):
+    """Readings are made up: the same, a different volume, and one side alone."""
+    from roadflow.operators.reconcile import reading_slots, slots_per_day
+    from roadflow.schemas import CHECKED_MEASURES
+
+    def side(rows, time):
+        made = spark.createDataFrame(rows, "row_id long, sensor_id string, v double").withColumn(time, F.lit("2025-01-01 10:00:00").cast("timestamp_ntz"))
+        return made.withColumns({m: F.col("v") for m in CHECKED_MEASURES})
+
+    feed = side([(1, "a", 5.0), (2, "a", 6.0), (3, "b", 5.0), (4, "c", 1.0), (5, None, 1.0), (6, "e", -1.0)], "timestamp")
+    topic = side([(1, "a", 6.0), (2, "b", 7.0), (3, "d", 1.0), (4, "d", 2.0), (5, None, 1.0)], "reading_time")
+    slots = reading_slots(feed, topic)
+    assert dict(slots.select("sensor_id", "status").collect()) == {"a": "agreeing", "b": "differing", "c": "feed_only", "d": "topic_only"}
+    assert [tuple(r)[1:] for r in slots_per_day(slots).collect()] == [(1, 1, 1, 1)]
