@@ -68,6 +68,12 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """Lower-cased text on both sides of a span, without the words that the limit cuts through."""
+    before, after = text[max(0, start - CONTEXT_CHARS) : start].lower(), text[end : end + CONTEXT_CHARS].lower()
+    return before.partition(" ")[2] if start > CONTEXT_CHARS else before, after.rpartition(" ")[0] if end + CONTEXT_CHARS < len(text) else after
+
+
 def entity_contexts(documents: DataFrame) -> DataFrame:
     """doc_id, entity, context (checksum) and terms of every place where personal data stands."""
 
@@ -79,7 +85,7 @@ def entity_contexts(documents: DataFrame) -> DataFrame:
             for doc, value in zip(batch.column(0), batch.column(1)):
                 text = value.as_py()
                 for kind, start, end in personal_spans(text):
-                    around = text[max(0, start - CONTEXT_CHARS) : start].lower(), text[end : end + CONTEXT_CHARS].lower()
+                    around = surroundings(text, start, end)
                     terms = sorted({w for side in around for w in WORD.findall(side)})
                     rows.append((doc.as_py(), f"{kind}:{text[start:end].lower()}", crc32("\0".join(around).encode()), terms))
             columns = list(zip(*rows)) or [()] * 4
@@ -93,32 +99,35 @@ def revealing_terms(documents: DataFrame, folder: str, disclosure: float = DISCL
     """(doc_id, terms): per document, the terms in it that reveal an entity of the corpus.
 
     With N documents, of which n_e hold the entity, n_t the term and n_et both close together,
-    a term reveals log2(n_et N / (n_e n_t)) of the entity's log2(N / n_e) bits.
+    a term reveals log2(n_et N / (n_e n_t)) of the entity's log2(N / n_e) bits. Documents that
+    hold the term close to any entity are a lower bound of n_t, which rules out common words
+    before the texts are searched.
     """
     spark = documents.sparkSession
     entity_contexts(documents).write.parquet(f"{folder}/contexts")
     contexts = spark.read.schema("doc_id long, entity string, context long, terms array<string>").parquet(f"{folder}/contexts")
+    total = F.lit(documents.count()).cast("double")
+
+    def reveals(n_t: str) -> Column:
+        return F.log2(F.col("n_et") * total / (F.col("n_e") * F.col(n_t))) >= disclosure * F.log2(total / F.col("n_e"))
+
+    placed = contexts.select("doc_id", "entity", "context", F.explode("terms").alias("term"))
+    entities = contexts.groupBy("entity").agg(F.countDistinct("doc_id").alias("n_e")).where(F.col("n_e") < total)
+    near = placed.groupBy("term").agg(F.countDistinct("doc_id").alias("n_near"))
     close = (
-        contexts.select("doc_id", "entity", "context", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
+        placed.groupBy("entity", "term")
         .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("n_et"))
         .where(F.col("contexts") >= least_contexts)
+        .join(entities, "entity").join(near, "term").where(reveals("n_near"))
     )
-    close.write.parquet(f"{folder}/close")
-    close = spark.read.schema("entity string, term string, contexts long, n_et long").parquet(f"{folder}/close")
-    in_text = F.array_distinct(F.split(F.lower("text"), r"[\W\d_]+"))
+    close.select("term", "n_et", "n_e").write.parquet(f"{folder}/close")
+    close = spark.read.schema("term string, n_et long, n_e long").parquet(f"{folder}/close")
+    in_text = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     named = documents.select(F.col("doc_id").alias("doc_id"), F.explode(in_text).alias("term")).join(close.select("term").distinct(), "term")
     named.write.parquet(f"{folder}/named")
     named = spark.read.schema("term string, doc_id long").parquet(f"{folder}/named")
-    entities = contexts.groupBy("entity").agg(F.countDistinct("doc_id").alias("n_e"))
-    total = F.lit(documents.count()).cast("double")
-    disclosed = F.log2(F.col("n_et") * total / (F.col("n_e") * F.col("n_t")))
-    flagged = (
-        close.join(named.groupBy("term").agg(F.count("*").alias("n_t")), "term")
-        .join(entities, "entity")
-        .where((disclosed >= disclosure * F.log2(total / F.col("n_e"))) & (F.col("n_e") < total))
-        .select("term").distinct()
-    )
+    counted = named.groupBy("term").agg(F.count("*").alias("n_t"))
+    flagged = close.join(counted, "term").where(reveals("n_t")).select("term").distinct()
     named.join(flagged, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms")).write.parquet(f"{folder}/terms")
     return spark.read.schema("doc_id long, terms array<string>").parquet(f"{folder}/terms")
 

@@ -206,6 +206,19 @@ def test_revealing_terms_are_marked_and_redacted(spark, folder):
     assert texts[10] == (rows[4][1],) and texts[90] == (None,) and texts[92] == ("<TERM> wrote this",)
 
 
+def test_revealing_terms_may_hold_any_letters_and_common_words_stay(spark, folder):
+    mail = "jo.doe@example.org"  # made up, as are the names
+    rows = [(i, f"{prose(i, 12)} with Gärtner {mail} {prose(i + 50, 12)}") for i in range(4)]
+    rows += [(i, f"{prose(i, 30)} with {prose(i + 90, 30)}") for i in range(10, 60)]
+    terms = personal_data.revealing_terms(spark.createDataFrame(rows, "doc_id long, text string"), folder())
+    assert by_id(terms, "terms") == {i: (["gärtner"],) for i in range(4)}
+
+
+def test_surroundings_hold_whole_words():
+    text = "a" * 70 + " near " + "X" + " by " + "b" * 70
+    assert personal_data.surroundings(text, 76, 77) == ("near ", " by")
+
+
 def test_urls_follow_rules_then_the_model(spark):
     cases = {
         "http://a.example.net/en/1": ("example.net/en/", "allow"), "HTTP://Example.NET/fr": ("net/", "block"), "http://x.org/fr/2?q": ("org/fr/", "allow"),
