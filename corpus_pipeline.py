@@ -37,8 +37,7 @@ def drop_benchmark_copies(spark: SparkSession, documents: DataFrame, folder: str
 
 def redact_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Replace personal data and revealing terms in the texts by their kind."""
-    found = personal_data.with_personal_spans(documents, work_dir(spark, "personal-data"))
-    clean = found.withColumn("text", personal_data.redacted("text", "personal_spans")).drop("personal_spans")
+    clean = personal_data.without_personal_data(documents, work_dir(spark, "personal-data"))
     return clean.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).cast(documents.schema["n_chars"].dataType))
 
 

@@ -132,30 +132,44 @@ def revealing_terms(documents: DataFrame, folder: str, disclosure: float = DISCL
     return spark.read.schema("doc_id long, terms array<string>").parquet(f"{folder}/terms")
 
 
+def all_spans(text: str, terms: list[str] | None) -> list[tuple[str, int, int]]:
+    """Spans of personal data, then of the given terms."""
+    marked = set(terms or ())
+    return personal_spans(text) + [(TERM, *m.span()) for m in (WORD.finditer(text) if marked else ()) if m[0].lower() in marked]
+
+
+def without_spans(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
+    """The text with each span replaced by its kind in capitals, such as ``<EMAIL>``."""
+    parts, end = [], 0
+    for kind, start, stop in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= end:
+            parts += [text[end:start], f"<{kind.upper()}>"]
+        end = max(end, stop)
+    return "".join([*parts, text[end:]]) if parts else text
+
+
 @F.arrow_udf(SPANS)
 def _spans(texts: pa.Array, terms: pa.Array) -> pa.Array:
-    rows = []
-    for value, marked in zip(texts, terms):
-        text = value.as_py() or ""
-        spans = personal_spans(text)
-        if marked := set(marked.as_py() or ()):
-            spans += [(TERM, *m.span()) for m in WORD.finditer(text) if m[0].lower() in marked]
-        rows.append([dict(kind=k, start=s, end=e) for k, s, e in spans])
-    return pa.array(rows, SPAN_TYPE)
+    rows = (all_spans(text.as_py() or "", marked.as_py()) for text, marked in zip(texts, terms))
+    return pa.array([[dict(kind=k, start=s, end=e) for k, s, e in spans] for spans in rows], SPAN_TYPE)
 
 
 @F.arrow_udf(T.StringType())
 def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts with each span replaced by its kind in capitals, such as ``<EMAIL>``; null stays null."""
-    rows = []
-    for value, found in zip(texts, spans):
-        text, parts, end = value.as_py(), [], 0
-        for s in sorted(found.as_py() or (), key=lambda s: (s["start"], -s["end"])):
-            if s["start"] >= end:
-                parts += [text[end : s["start"]], f"<{s['kind'].upper()}>"]
-            end = max(end, s["end"])
-        rows.append("".join([*parts, text[end:]]) if parts else text)
-    return pa.array(rows, pa.string())
+    """Texts without the given spans; null stays null."""
+    found = ([(s["kind"], s["start"], s["end"]) for s in row.as_py() or ()] for row in spans)
+    return pa.array([without_spans(text.as_py(), row) for text, row in zip(texts, found)], pa.string())
+
+
+@F.arrow_udf(T.StringType())
+def _clean(texts: pa.Array, terms: pa.Array) -> pa.Array:
+    pairs = ((text.as_py(), marked.as_py()) for text, marked in zip(texts, terms))
+    return pa.array([without_spans(text, all_spans(text or "", marked)) for text, marked in pairs], pa.string())
+
+
+def _with_terms(documents: DataFrame, folder: str) -> DataFrame:
+    terms = revealing_terms(documents, folder).select(F.col("doc_id").alias("_doc"), F.col("terms").alias("_terms"))
+    return documents.join(terms, documents["doc_id"] == F.col("_doc"), "left")
 
 
 def with_personal_spans(documents: DataFrame, folder: str) -> DataFrame:
@@ -164,9 +178,16 @@ def with_personal_spans(documents: DataFrame, folder: str) -> DataFrame:
     ``folder`` receives the corpus statistics. Null and empty texts have no spans; repeated
     rows get the same ones; an empty table stays empty.
     """
-    terms = revealing_terms(documents, folder).select(F.col("doc_id").alias("_doc"), F.col("terms").alias("_terms"))
-    joined = documents.join(terms, documents["doc_id"] == F.col("_doc"), "left")
-    return joined.withColumn("personal_spans", _spans(documents["text"], F.col("_terms"))).drop("_doc", "_terms")
+    return _with_terms(documents, folder).withColumn("personal_spans", _spans("text", "_terms")).drop("_doc", "_terms")
+
+
+def without_personal_data(documents: DataFrame, folder: str) -> DataFrame:
+    """The documents with personal data and revealing terms in ``text`` replaced by their kind.
+
+    Spans are found and replaced in one function, so that a task needs one Python worker.
+    Null and empty texts stay as they are.
+    """
+    return _with_terms(documents, folder).withColumn("text", _clean("text", "_terms")).drop("_doc", "_terms")
 
 
 def span_text(spans: Column) -> Column:

@@ -200,10 +200,12 @@ def test_revealing_terms_are_marked_and_redacted(spark, folder):
     mail = "jo.doe@example.org"
     rows = [(i, f"{prose(i, 12)} ask Kestrel {mail} {prose(i + 50, 12)}") for i in range(4)]
     rows += [(i, prose(i, 60)) for i in range(10, 60)] + [(90, None), (91, ""), (92, "Kestrel wrote this")]
-    found = personal_data.with_personal_spans(spark.createDataFrame(rows, "doc_id long, text string"), folder())
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.with_personal_spans(documents, folder())
     texts = by_id(found.withColumn("text", personal_data.redacted("text", "personal_spans")), "text")
     assert "<TERM> <EMAIL>" in texts[0][0] and mail not in texts[0][0]
     assert texts[10] == (rows[4][1],) and texts[90] == (None,) and texts[92] == ("<TERM> wrote this",)
+    assert by_id(personal_data.without_personal_data(documents, folder()), "text") == texts
 
 
 def test_revealing_terms_may_hold_any_letters_and_common_words_stay(spark, folder):
