@@ -4,24 +4,26 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by pat
 Each value found is a protected entity. Terms written near an entity may reveal it even
 when the value itself is gone: over the whole corpus, a term's pointwise mutual
 information with the entity is compared with the entity's own information content, and a
-term that discloses more than the threshold share of it is marked as well. Terms need
-several different contexts, so that copies of one text prove nothing.
+term that discloses more than the threshold share of it is marked as well. Term and entity
+must meet in several texts that are no near duplicates of each other, so that copies of one
+text prove nothing, while a contact block repeated in different texts does.
 """
 
 from __future__ import annotations
 
 import re
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.llm.similar_documents import similar_components
+
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
 DISCLOSURE = 0.9  # share of an entity's information that a term may reveal at most
-LEAST_CONTEXTS = 3
+LEAST_GROUPS = 3  # groups of near duplicates
 CONTEXT_CHARS = 60
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -74,51 +76,62 @@ def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
     return before.partition(" ")[2] if start > CONTEXT_CHARS else before, after.rpartition(" ")[0] if end + CONTEXT_CHARS < len(text) else after
 
 
-def entity_contexts(documents: DataFrame) -> DataFrame:
-    """doc_id, entity, context (checksum) and terms of every place where personal data stands."""
+def entity_places(documents: DataFrame) -> DataFrame:
+    """text_id (hash of the text), entity and the terms close to it, one row per document and entity."""
 
-    def contexts(batches):
-        names = ["doc_id", "entity", "context", "terms"]
-        types = [pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string())]
+    def places(batches):
+        types = [pa.int64(), pa.string(), pa.list_(pa.string())]
         for batch in batches:
             rows = []
-            for doc, value in zip(batch.column(0), batch.column(1)):
-                text = value.as_py()
+            for text_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text, terms = value.as_py(), {}
                 for kind, start, end in personal_spans(text):
-                    around = surroundings(text, start, end)
-                    terms = sorted({w for side in around for w in WORD.findall(side)})
-                    rows.append((doc.as_py(), f"{kind}:{text[start:end].lower()}", crc32("\0".join(around).encode()), terms))
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                    near = terms.setdefault(f"{kind}:{text[start:end].lower()}", set())
+                    near.update(w for side in surroundings(text, start, end) for w in WORD.findall(side))
+                rows += [(text_id, entity, sorted(near)) for entity, near in terms.items()]
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["text_id", "entity", "terms"])
+
+    texts = documents.where("text is not null").select(F.xxhash64("text"), "text")
+    return texts.mapInArrow(places, "text_id long, entity string, terms array<string>")
 
-    texts = documents.select("doc_id", "text").where("text is not null")
-    return texts.mapInArrow(contexts, "doc_id long, entity string, context long, terms array<string>")
+
+def text_groups(documents: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
+    """text_id and group of near duplicates of the texts whose text_id is wanted."""
+    spark = documents.sparkSession
+    texts = documents.where("text is not null").select(F.xxhash64("text").alias("doc_id"), "text")
+    wanted = wanted.select(F.col("text_id").alias("doc_id")).distinct()
+    texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
+    texts = spark.read.schema("doc_id long, text string").parquet(f"{folder}/texts")
+    similar_components(texts, f"{folder}/similar").select("doc_id", "component_id").toDF("text_id", "group").write.parquet(f"{folder}/groups")
+    return spark.read.schema("text_id long, group long").parquet(f"{folder}/groups")
 
 
-def revealing_terms(documents: DataFrame, folder: str, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
+def revealing_terms(documents: DataFrame, folder: str, disclosure: float = DISCLOSURE, least_groups: int = LEAST_GROUPS) -> DataFrame:
     """(doc_id, terms): per document, the terms in it that reveal an entity of the corpus.
 
     With N documents, of which n_e hold the entity, n_t the term and n_et both close together,
     a term reveals log2(n_et N / (n_e n_t)) of the entity's log2(N / n_e) bits. Documents that
     hold the term close to any entity are a lower bound of n_t, which rules out common words
-    before the texts are searched.
+    before the texts are searched. Only texts of entities that stand in ``least_groups``
+    different texts are grouped by similarity.
     """
     spark = documents.sparkSession
-    entity_contexts(documents).write.parquet(f"{folder}/contexts")
-    contexts = spark.read.schema("doc_id long, entity string, context long, terms array<string>").parquet(f"{folder}/contexts")
+    entity_places(documents).write.parquet(f"{folder}/places")
+    places = spark.read.schema("text_id long, entity string, terms array<string>").parquet(f"{folder}/places")
     total = F.lit(documents.count()).cast("double")
 
     def reveals(n_t: str) -> Column:
         return F.log2(F.col("n_et") * total / (F.col("n_e") * F.col(n_t))) >= disclosure * F.log2(total / F.col("n_e"))
 
-    placed = contexts.select("doc_id", "entity", "context", F.explode("terms").alias("term"))
-    entities = contexts.groupBy("entity").agg(F.countDistinct("doc_id").alias("n_e")).where(F.col("n_e") < total)
-    near = placed.groupBy("term").agg(F.countDistinct("doc_id").alias("n_near"))
+    entities = places.groupBy("entity").agg(F.count("*").alias("n_e"), F.countDistinct("text_id").alias("texts"))
+    known = places.join(entities.where((F.col("n_e") < total) & (F.col("texts") >= least_groups)), "entity")
+    groups = text_groups(documents, known, folder)
+    near = places.select("text_id", "entity", F.explode("terms").alias("term")).groupBy("term").agg(F.countDistinct("text_id").alias("n_near"))
     close = (
-        placed.groupBy("entity", "term")
-        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("n_et"))
-        .where(F.col("contexts") >= least_contexts)
-        .join(entities, "entity").join(near, "term").where(reveals("n_near"))
+        known.join(groups, "text_id").select("entity", "n_e", "group", F.explode("terms").alias("term"))
+        .groupBy("entity", "n_e", "term").agg(F.countDistinct("group").alias("groups"), F.count("*").alias("n_et"))
+        .where(F.col("groups") >= least_groups).join(near, "term").where(reveals("n_near"))
     )
     close.select("term", "n_et", "n_e").write.parquet(f"{folder}/close")
     close = spark.read.schema("term string, n_et long, n_e long").parquet(f"{folder}/close")

@@ -216,6 +216,15 @@ def test_revealing_terms_may_hold_any_letters_and_common_words_stay(spark, folde
     assert by_id(terms, "terms") == {i: (["gärtner"],) for i in range(4)}
 
 
+def test_a_contact_block_repeated_in_different_texts_reveals_but_near_copies_do_not(spark, folder):
+    block, copied = "Contact Kestrel info@example.org", prose(7, 80)  # made up, as are the copies and their address
+    rows = [(i, f"{prose(i, 40)} {block} {prose(i + 50, 40)}") for i in range(6)]
+    rows += [(i, f"{prose(i, 1)} {copied} Osprey help@example.org {copied}") for i in range(10, 16)]
+    rows += [(i, prose(i, 60)) for i in range(20, 90)]
+    terms = personal_data.revealing_terms(spark.createDataFrame(rows, "doc_id long, text string"), folder())
+    assert {i: set(t) for i, (t,) in by_id(terms, "terms").items()} == {i: {"contact", "kestrel"} for i in range(6)}
+
+
 def test_surroundings_hold_whole_words():
     text = "a" * 70 + " near " + "X" + " by " + "b" * 70
     assert personal_data.surroundings(text, 76, 77) == ("near ", " by")
