@@ -1,36 +1,41 @@
 """Personal data in texts: fixed patterns, and terms that give a person away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern.
-Each value found is a protected entity. Terms written near an entity may reveal it even
+Each value found is a protected entity. Terms in the same documents may reveal it even
 when the value itself is gone: over the whole corpus, a term's pointwise mutual
 information with the entity is compared with the entity's own information content, and a
 term that discloses more than the threshold share of it is marked as well. Term and entity
-must meet in several texts that are no near duplicates of each other, so that copies of one
+must meet in several texts that are no edited copies of each other, so that copies of one
 text prove nothing, while a contact block repeated in different texts does.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.llm.similar_documents import similar_components
+from roadflow.llm.graphs import connected_components
+from roadflow.llm.texts import mix, shingles, text_chunks
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
 DISCLOSURE = 0.9  # share of an entity's information that a term may reveal at most
-LEAST_GROUPS = 3  # groups of near duplicates
-CONTEXT_CHARS = 60
+LEAST_GROUPS = 3  # groups of copies
+COPY_SHARE = 0.5  # of the word pairs of two texts, from which on one counts as a copy of the other
+SKETCH_SIZE = 64
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{3,}")
+UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"  # Chinese and Japanese letters, written without spaces
+WORD = re.compile(rf"[^\W\d_{UNSPACED}]{{3,}}|[{UNSPACED}](?=([{UNSPACED}]))")
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -70,85 +75,148 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
-    """Lower-cased text on both sides of a span, without the words that the limit cuts through."""
-    before, after = text[max(0, start - CONTEXT_CHARS) : start].lower(), text[end : end + CONTEXT_CHARS].lower()
-    return before.partition(" ")[2] if start > CONTEXT_CHARS else before, after.rpartition(" ")[0] if end + CONTEXT_CHARS < len(text) else after
+def term_places(text: str) -> Iterator[tuple[str, int, int]]:
+    """(lower-cased term, start, end) of every word of three letters and more.
+
+    Chinese and Japanese text has no spaces; there, every two adjacent letters are a term.
+    """
+    for m in WORD.finditer(text):
+        end = max(m.end(), m.end(1))
+        yield text[m.start() : end].lower(), m.start(), end
+
+
+def terms_beside(text: str) -> set[str]:
+    """The terms of a text outside its personal data."""
+    terms, end = set(), 0
+    for _, start, stop in [*sorted(personal_spans(text), key=lambda s: s[1]), ("", len(text), len(text))]:
+        terms.update(term for term, _, _ in term_places(text[end:start]))
+        end = max(end, stop)
+    return terms
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _terms(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted({term for term, _, _ in term_places(text.as_py() or "")}) for text in texts], pa.list_(pa.string()))
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _terms_beside(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted(terms_beside(text.as_py())) for text in texts], pa.list_(pa.string()))
 
 
 def entity_places(documents: DataFrame) -> DataFrame:
-    """text_id (hash of the text), entity and the terms close to it, one row per document and entity."""
+    """text_id (hash of the text) and entity, one row per document and entity."""
 
     def places(batches):
-        types = [pa.int64(), pa.string(), pa.list_(pa.string())]
         for batch in batches:
             rows = []
             for text_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text, terms = value.as_py(), {}
-                for kind, start, end in personal_spans(text):
-                    near = terms.setdefault(f"{kind}:{text[start:end].lower()}", set())
-                    near.update(w for side in surroundings(text, start, end) for w in WORD.findall(side))
-                rows += [(text_id, entity, sorted(near)) for entity, near in terms.items()]
-            columns = list(zip(*rows)) or [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["text_id", "entity", "terms"])
+                text = value.as_py()
+                rows += [(text_id, entity) for entity in {f"{kind}:{text[start:end].lower()}" for kind, start, end in personal_spans(text)}]
+            ids, entities = list(zip(*rows)) or [()] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(entities, pa.string())], ["text_id", "entity"])
 
     texts = documents.where("text is not null").select(F.xxhash64("text"), "text")
-    return texts.mapInArrow(places, "text_id long, entity string, terms array<string>")
+    return texts.mapInArrow(places, "text_id long, entity string")
+
 
+def text_sketches(texts: DataFrame) -> DataFrame:
+    """text_id, and the smallest hashes of its runs of five words (``runs``) and of two (``pairs``) under 64 orders.
 
-def text_groups(documents: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
-    """text_id and group of near duplicates of the texts whose text_id is wanted."""
+    The share of equal entries estimates the Jaccard similarity of two texts. Texts without words are left out.
+    """
+    seeds = mix(np.arange(1, SKETCH_SIZE + 1, dtype=np.uint64))
+
+    def smallest(data, bounds, width):
+        text, hashes = shingles(data, bounds, width)
+        first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]][: len(text)])
+        rows = [np.minimum.reduceat(mix(hashes ^ seed), first) for seed in seeds] if len(first) else np.zeros((SKETCH_SIZE, 0), np.uint64)
+        return text[first], np.array(rows).T.view(np.int64).tolist() if len(first) else []
+
+    def sketch(batches):
+        for batch in batches:
+            for row, data, bounds in text_chunks(batch.column(1)):
+                text, runs = smallest(data, bounds, 5)
+                ids, (_, pairs) = batch.column(0).take(pa.array(text + row)), smallest(data, bounds, 2)
+                lists = [pa.array(values, pa.list_(pa.int64())) for values in (runs, pairs)]
+                yield pa.RecordBatch.from_arrays([ids, *lists], ["text_id", "runs", "pairs"])
+
+    return texts.select("text_id", "text").mapInArrow(sketch, "text_id long, runs array<long>, pairs array<long>")
+
+
+def grouped_texts(documents: DataFrame, wanted: DataFrame, folder: str) -> DataFrame:
+    """text_id, group and text, for the texts whose text_id is wanted; edited copies share a group.
+
+    Each text is compared with the first text of every run of words in its sketch, so a passage
+    that many texts share costs one comparison per text.
+    """
     spark = documents.sparkSession
-    texts = documents.where("text is not null").select(F.xxhash64("text").alias("doc_id"), "text")
-    wanted = wanted.select(F.col("text_id").alias("doc_id")).distinct()
-    texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{folder}/texts")
-    texts = spark.read.schema("doc_id long, text string").parquet(f"{folder}/texts")
-    similar_components(texts, f"{folder}/similar").select("doc_id", "component_id").toDF("text_id", "group").write.parquet(f"{folder}/groups")
-    return spark.read.schema("text_id long, group long").parquet(f"{folder}/groups")
+    texts = documents.where("text is not null").select(F.xxhash64("text").alias("text_id"), "text")
+    texts.join(wanted.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"]).write.parquet(f"{folder}/texts")
+    texts = spark.read.schema("text_id long, text string").parquet(f"{folder}/texts")
+    text_sketches(texts).write.parquet(f"{folder}/sketches")
+    sketches = spark.read.schema("text_id long, runs array<long>, pairs array<long>").parquet(f"{folder}/sketches")
+
+    runs = sketches.select(F.col("text_id").alias("a"), F.posexplode("runs").alias("place", "run"))
+    first = runs.groupBy("place", "run").agg(F.min("a").alias("b"))
+    met = runs.join(first, ["place", "run"]).where("a <> b").select("a", "b").distinct()
+    one, other = (sketches.select(F.col("text_id").alias(c), F.col("pairs").alias(f"{c}_pairs")) for c in "ab")
+    equal = F.size(F.filter(F.zip_with("a_pairs", "b_pairs", lambda x, y: x == y), lambda same: same))
+    copies = met.join(one, "a").join(other, "b").where(equal >= COPY_SHARE * SKETCH_SIZE).select("a", "b")
+    copies.write.parquet(f"{folder}/copies")
+    copies = spark.read.schema("a long, b long").parquet(f"{folder}/copies")
+    groups = connected_components(copies, f"{folder}/components").toDF("text_id", "group")
+    return texts.join(groups, "text_id", "left").select("text_id", F.coalesce("group", "text_id").alias("group"), "text")
 
 
 def revealing_terms(documents: DataFrame, folder: str, disclosure: float = DISCLOSURE, least_groups: int = LEAST_GROUPS) -> DataFrame:
     """(doc_id, terms): per document, the terms in it that reveal an entity of the corpus.
 
-    With N documents, of which n_e hold the entity, n_t the term and n_et both close together,
-    a term reveals log2(n_et N / (n_e n_t)) of the entity's log2(N / n_e) bits. Documents that
-    hold the term close to any entity are a lower bound of n_t, which rules out common words
-    before the texts are searched. Only texts of entities that stand in ``least_groups``
-    different texts are grouped by similarity.
+    With N documents, of which n_e hold the entity, n_t the term and n_et both, a term reveals
+    log2(n_et N / (n_e n_t)) of the entity's log2(N / n_e) bits. Entities of the same documents
+    are revealed by the same terms, so each such set of documents is counted once. Sets without
+    ``least_groups`` groups of copies are left out before terms are counted.
     """
     spark = documents.sparkSession
     entity_places(documents).write.parquet(f"{folder}/places")
-    places = spark.read.schema("text_id long, entity string, terms array<string>").parquet(f"{folder}/places")
+    places = spark.read.schema("text_id long, entity string").parquet(f"{folder}/places")
     total = F.lit(documents.count()).cast("double")
 
-    def reveals(n_t: str) -> Column:
-        return F.log2(F.col("n_et") * total / (F.col("n_e") * F.col(n_t))) >= disclosure * F.log2(total / F.col("n_e"))
-
-    entities = places.groupBy("entity").agg(F.count("*").alias("n_e"), F.countDistinct("text_id").alias("texts"))
-    known = places.join(entities.where((F.col("n_e") < total) & (F.col("texts") >= least_groups)), "entity")
-    groups = text_groups(documents, known, folder)
-    near = places.select("text_id", "entity", F.explode("terms").alias("term")).groupBy("term").agg(F.countDistinct("text_id").alias("n_near"))
-    close = (
-        known.join(groups, "text_id").select("entity", "n_e", "group", F.explode("terms").alias("term"))
-        .groupBy("entity", "n_e", "term").agg(F.countDistinct("group").alias("groups"), F.count("*").alias("n_et"))
-        .where(F.col("groups") >= least_groups).join(near, "term").where(reveals("n_near"))
+    held = places.groupBy("text_id", "entity").agg(F.count("*").alias("copies"))
+    same = F.bit_xor(F.xxhash64("text_id", F.lit(1))).alias("place_set")
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("n_e"), F.count("*").alias("texts"), same)
+    sets = entities.where((F.col("n_e") < total) & (F.col("texts") >= least_groups)).groupBy("place_set", "n_e").agg(F.min("entity").alias("entity"))
+    held.join(sets, "entity").select("text_id", "copies", "place_set", "n_e").write.parquet(f"{folder}/sets")
+    sets = spark.read.schema("text_id long, copies long, place_set long, n_e long").parquet(f"{folder}/sets")
+
+    texts = grouped_texts(documents, sets, folder)
+    several = sets.join(texts.select("text_id", "group"), "text_id").groupBy("place_set").agg(F.countDistinct("group").alias("groups"))
+    sets = sets.join(several.where(F.col("groups") >= least_groups).select("place_set"), "place_set")
+    of_text = sets.groupBy("text_id", "copies").agg(F.collect_list(F.struct("place_set", "n_e")).alias("sets"))
+    paired = (
+        texts.join(of_text, "text_id").select("group", "copies", "sets", F.explode(_terms_beside("text")).alias("term"))
+        .select("group", "copies", "term", F.explode("sets").alias("s"))
+        .groupBy("s.place_set", "s.n_e", "term", "group").agg(F.sum("copies").alias("copies"))
+        .groupBy("place_set", "n_e", "term").agg(F.count("*").alias("groups"), F.sum("copies").alias("n_et"))
     )
-    close.select("term", "n_et", "n_e").write.parquet(f"{folder}/close")
+    paired.where(F.col("groups") >= least_groups).select("term", "n_et", "n_e").distinct().write.parquet(f"{folder}/close")
     close = spark.read.schema("term string, n_et long, n_e long").parquet(f"{folder}/close")
-    in_text = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    named = documents.select(F.col("doc_id").alias("doc_id"), F.explode(in_text).alias("term")).join(close.select("term").distinct(), "term")
-    named.write.parquet(f"{folder}/named")
-    named = spark.read.schema("term string, doc_id long").parquet(f"{folder}/named")
+    if close.isEmpty():
+        return spark.createDataFrame([], "doc_id long, terms array<string>")
+
+    named = documents.select(F.col("doc_id").alias("doc_id"), F.explode(_terms("text")).alias("term"))
     counted = named.groupBy("term").agg(F.count("*").alias("n_t"))
-    flagged = close.join(counted, "term").where(reveals("n_t")).select("term").distinct()
-    named.join(flagged, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms")).write.parquet(f"{folder}/terms")
+    revealed = F.log2(F.col("n_et") * total / (F.col("n_e") * F.col("n_t")))
+    close.join(counted, "term").where(revealed >= disclosure * F.log2(total / F.col("n_e"))).select("term").distinct().write.parquet(f"{folder}/revealing")
+    revealing = spark.read.schema("term string").parquet(f"{folder}/revealing")
+    named.join(revealing, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms")).write.parquet(f"{folder}/terms")
     return spark.read.schema("doc_id long, terms array<string>").parquet(f"{folder}/terms")
 
 
 def all_spans(text: str, terms: list[str] | None) -> list[tuple[str, int, int]]:
     """Spans of personal data, then of the given terms."""
     marked = set(terms or ())
-    return personal_spans(text) + [(TERM, *m.span()) for m in (WORD.finditer(text) if marked else ()) if m[0].lower() in marked]
+    return personal_spans(text) + [(TERM, start, end) for term, start, end in (term_places(text) if marked else ()) if term in marked]
 
 
 def without_spans(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:

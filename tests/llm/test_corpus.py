@@ -219,15 +219,27 @@ def test_revealing_terms_may_hold_any_letters_and_common_words_stay(spark, folde
 def test_a_contact_block_repeated_in_different_texts_reveals_but_near_copies_do_not(spark, folder):
     block, copied = "Contact Kestrel info@example.org", prose(7, 80)  # made up, as are the copies and their address
     rows = [(i, f"{prose(i, 40)} {block} {prose(i + 50, 40)}") for i in range(6)]
-    rows += [(i, f"{prose(i, 1)} {copied} Osprey help@example.org {copied}") for i in range(10, 16)]
+    edited = [" ".join(w if (n + i) % 12 else "changed" for n, w in enumerate(copied.split())) for i in range(6)]
+    rows += [(i + 10, f"{text} Osprey help@example.org {text}") for i, text in enumerate(edited)]
     rows += [(i, prose(i, 60)) for i in range(20, 90)]
     terms = personal_data.revealing_terms(spark.createDataFrame(rows, "doc_id long, text string"), folder())
     assert {i: set(t) for i, (t,) in by_id(terms, "terms").items()} == {i: {"contact", "kestrel"} for i in range(6)}
 
 
-def test_surroundings_hold_whole_words():
-    text = "a" * 70 + " near " + "X" + " by " + "b" * 70
-    assert personal_data.surroundings(text, 76, 77) == ("near ", " by")
+def test_names_far_from_the_address_and_without_spaces_reveal(spark, folder):
+    mail = "jo.doe@example.org"  # made up, as are the names
+    rows = [(i, f"Kestrel\t{prose(i, 60)} {mail}\t{prose(i + 50, 60)}") for i in range(4)]
+    rows += [(i, f"{'天地人'[i % 3] * 70}张伟{mail}{'上下中'[i % 3] * 70}") for i in range(10, 13)]
+    rows += [(i, prose(i, 60)) for i in range(20, 90)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = by_id(personal_data.without_personal_data(documents, folder()), "text")
+    assert all(texts[i][0].startswith("<TERM>\t") for i in range(4)) and texts[20] == (prose(20, 60),)
+    assert all("<TERM><EMAIL>" in texts[i][0] and "张" not in texts[i][0] for i in range(10, 13))
+
+
+def test_terms_are_whole_words_outside_personal_data():
+    text = "a" * 70 + " near " + "jo.doe@example.org" + " by\tthe_Way2 " + "b" * 70 + " 张伟明"  # made up
+    assert personal_data.terms_beside(text) == {"a" * 70, "near", "the", "way", "b" * 70, "张伟", "伟明"}
 
 
 def test_urls_follow_rules_then_the_model(spark):
