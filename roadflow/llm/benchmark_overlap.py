@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.05
-LEAST_CHARS = 25  # shorter items say nothing about a document
+LEAST_CHARS = 25  # shorter items must stand in a text unchanged, as whole words
 BLOCK_ITEMS = 20_000
 COLUMNS = "doc_id long, item_id long, distance int, end_char long"
 
@@ -50,11 +50,16 @@ def pieces(item: str, budget: int) -> Iterator[tuple[int, str]]:
         yield start, item[start:end]
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a word runs on across this place. Chinese and Japanese letters need no space between words."""
+    return 0 < at < len(text) and all(c.isalnum() and not "\u3040" <= c <= "\u9fff" for c in text[at - 1 : at + 1])
+
+
 class ItemFinder:
     """Searches texts for all items of a block."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float) -> None:
-        self.items = [(item_id, text, int(len(text) * error_share)) for item_id, text in items]
+        self.items = [(item_id, text, int(len(text) * error_share) if len(text) >= LEAST_CHARS else 0) for item_id, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             for offset, piece in pieces(text, budget):
@@ -73,8 +78,10 @@ class ItemFinder:
                 start = last + 1 - length - offset
                 if (n, start) in tried or best.get(n, (1,))[0] == 0:
                     continue
-                tried.add((n, start))
                 _, item, budget = self.items[n]
+                if len(item) < LEAST_CHARS and (inside_word(text, start) or inside_word(text, last + 1)):
+                    continue
+                tried.add((n, start))
                 if text.startswith(item, start) and start >= 0:
                     best[n] = (0, start + len(item))
                     continue
@@ -88,13 +95,13 @@ class ItemFinder:
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Every (document, item) with a copy of the item in it: doc_id, item_id, distance, end_char.
 
-    Case is ignored. Items may differ by ``error_share`` of their length in edits; null items
-    and those under ``LEAST_CHARS`` characters are skipped. Null and empty texts match nothing,
+    Case is ignored. Items may differ by ``error_share`` of their length in edits; those
+    under ``LEAST_CHARS`` characters must match exactly and as whole words. Null and blank items are skipped. Null and empty texts match nothing,
     repeated rows match alike, and equal items all match.
     """
     texts = documents.select("doc_id", "text").where("text is not null")
     items = ((r.item_id, r.text.lower().strip()) for r in benchmark.select("item_id", "text").where("text is not null").toLocalIterator())
-    usable = (item for item in items if len(item[1]) >= LEAST_CHARS)
+    usable = (item for item in items if item[1])
     result = documents.sparkSession.createDataFrame([], COLUMNS)
     first = True
     while block := list(islice(usable, block_items)):

@@ -189,6 +189,14 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert benchmark_overlap.benchmark_matches(frame, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_as_whole_words(spark):
+    texts = ["Ask: what is 7 x 8? Now", "what is 7 x 81", "somewhat is 7 x 8", "what is 7 x 9", "somewhat is 7 x 8, what is 7 x 8", "問題は東京です"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is 7 x 8"), (2, "東京"), (3, " ")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.distance, r.end_char) for r in benchmark_overlap.benchmark_matches(frame, benchmark).collect()}
+    assert found == {(0, 1, 0, 18), (4, 1, 0, 32), (5, 2, 0, 5)}
+
+
 def test_personal_data_patterns():
     text = "a@b.co_x@y.example.org 10.0.0.256 1.2.3.4, 4111 1111 1111 1111, +49 (30) 1234-567; +1 2 @ a@b"
     assert [(k, text[s:e]) for k, s, e in personal_data.personal_spans(text)] == [
