@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm import (
     benchmark_overlap,
+    hard_negatives,
     nearest_vectors,
     personal_data,
+    phrases,
     piece_encoding,
     quality,
     repeated_passages,
     sharding,
     similar_documents,
+    text_model,
     token_shards,
     url_filter,
 )
@@ -81,3 +84,20 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose shingle sets overlap by 80 percent or more."""
     return similar_documents.similar_components(read(spark, folder, "documents"), work_dir(spark, "similar-documents"))
+
+
+def hard_negatives_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine hard negatives for every hundredth vector; every seventh vector's label is moved on by one."""
+    label = "if(vec_id % 7 = 0, (label + 1) % 10, label)"
+    return hard_negatives.hard_negatives(read(spark, folder, "embeddings"), "vec_id % 100 = 0", work_dir(spark, "hard-negatives"), label)
+
+
+def text_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model learned from six sevenths of them."""
+    learns = "crc32(cast(doc_id as string)) % 7 <> 2"
+    return text_model.score_texts(read(spark, folder, "documents"), learns, work_dir(spark, "text-model"))
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each language's 2000 strongest phrases."""
+    return phrases.collocations(read(spark, folder, "documents"), work_dir(spark, "phrases"))

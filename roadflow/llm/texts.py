@@ -94,3 +94,33 @@ def shingles(data: np.ndarray, bounds: np.ndarray, width: int = 5) -> tuple[np.n
     hashes, text = hashes[order], text[order]
     once = np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])][: len(hashes)]
     return text[once], hashes[once]
+
+
+class KeyTable:
+    """Places of 64-bit keys in an array of distinct ones, by a hash table that takes whole arrays."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = keys
+        self.slots = np.full(1 << (2 * len(keys)).bit_length(), -1, np.int32)
+        left, at = np.arange(len(keys), dtype=np.int32), self._home(keys)
+        while len(left):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = left[free]
+            unplaced = self.slots[at] != left
+            left, at = left[unplaced], (at[unplaced] + 1) % len(self.slots)
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys) & np.uint64(len(self.slots) - 1)).astype(np.int64)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Place of every key, -1 where it is unknown."""
+        at = self._home(keys)
+        found = self.slots[at]
+        if not len(self.keys):
+            return found
+        other = np.flatnonzero((found >= 0) & (self.keys[found] != keys))
+        while len(other):
+            at[other] = (at[other] + 1) % len(self.slots)
+            found[other] = self.slots[at[other]]
+            other = other[(found[other] >= 0) & (self.keys[found[other]] != keys[other])]
+        return found
