@@ -25,7 +25,6 @@ from roadflow.llm.texts import LOWER, KeyTable, mix, running_sums, segment_hashe
 
 LONGEST = 5
 TRIE_PHRASES = 2_000_000  # phrases in one trie, about 100 MB
-CHUNK_BYTES = 1 << 23
 SPACE, BREAK = 0x20, 0x0A
 CLEAN = LOWER.copy()
 CLEAN[[0x20, 0x09]] = SPACE
@@ -48,7 +47,7 @@ def piece_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         lang = batch.column("lang").dictionary_encode()
         salts = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in lang.dictionary.to_pylist()]
         salts = np.array(salts, np.uint64)[lang.indices.to_numpy()]
-        for row, data, bounds in text_chunks(batch.column("text"), CHUNK_BYTES):
+        for row, data, bounds in text_chunks(batch.column("text")):
             data = np.insert(CLEAN[data], bounds[1:], BREAK)
             limits = np.r_[-1, np.flatnonzero((data == SPACE) | (data == BREAK))]
             starts, ends = limits[:-1] + 1, limits[1:]

@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.texts import LOWER, WHITESPACE, KeyTable, mix, running_sums, segment_hashes, text_chunks
 
-BLOCK_BYTES = 1 << 25  # text in one block
+BLOCK_BYTES = 1 << 24  # text in one block
 GROUP_WINDOWS = 1 << 17  # distinct windows that share mixing weights, on average
 CONTEXTS = 5  # longest context in bytes
 SPACE, END, START = 0x20, 0x0A, 0x0B  # white space is folded into spaces, which frees the other two
 CLEAN = np.where(WHITESPACE, SPACE, LOWER).astype(np.uint8)
-CHUNK_BYTES = 1 << 22  # text handled at once
 STEP = 4096  # windows predicted between two changes of the weights
 PRIOR = 0.05
 
@@ -87,7 +86,7 @@ def block_keys(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
     found = {True: [], False: []}
     for batch in batches:
         learns = batch.column("_learns").to_numpy(zero_copy_only=False)
-        for row, data, bounds in text_chunks(batch.column("_text"), CHUNK_BYTES):
+        for row, data, bounds in text_chunks(batch.column("_text")):
             stream = clean_stream(data, bounds)
             texts_end = np.flatnonzero(stream == END)
             for is_word, (at, keys) in ((True, stream_words(stream)), (False, stream_windows(stream))):
@@ -186,7 +185,7 @@ def block_scores(texts: pa.Table, values: pa.Table) -> pa.Table:
         known[is_word] = KeyTable(part["key"].to_numpy().view(np.uint64)), part["value"].to_numpy()
     out = [[np.zeros(0, t)] for t in (np.int64, np.int64, float, float, np.int64)]
     for batch in texts.to_batches():
-        for _, data, bounds in text_chunks(batch.column("_text"), CHUNK_BYTES):
+        for _, data, bounds in text_chunks(batch.column("_text")):
             stream = clean_stream(data, bounds)
             starts = np.r_[0, np.flatnonzero(stream == END)[:-1] + 1]
             word_at, words = stream_words(stream)
