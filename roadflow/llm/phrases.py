@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.llm.texts import LOWER, KeyTable, mix, running_sums, segment_hashes, text_chunks
 
@@ -30,7 +31,7 @@ CLEAN = LOWER.copy()
 CLEAN[[0x20, 0x09]] = SPACE
 CLEAN[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = BREAK
 FILTER_BITS = 1 << 26  # hashed marks of frequent words, 8 MB whatever their number
-COUNTED = "id long, prefix long, suffix long, last long, n long"
+COUNTED = "prefix long, last long, n long"
 
 
 def extend(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -186,13 +187,20 @@ def count_longer(batches: Iterator[pa.RecordBatch], trie: PhraseTrie, first_word
         if whole:
             wanted &= accepted[at + 1]
         at, after = at[wanted], after[wanted]
-        longer, first, counts = np.unique(extend(phrases[at], after), return_index=True, return_counts=True)
-        at = at[first]
-        suffixes = ids[at + 1]
-        for step in range(2, length + 1):
-            suffixes = extend(suffixes, ids[at + step])
-        columns = [longer, phrases[at], suffixes, after[first]]
-        yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(counts)], ["id", "prefix", "suffix", "last", "n"])
+        _, first, counts = np.unique(extend(phrases[at], after), return_index=True, return_counts=True)
+        columns = [phrases[at][first], after[first]]
+        yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(counts)], ["prefix", "last", "n"])
+
+
+def with_ids(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Add the ids of whole phrases and of their rests after the first word.
+
+    Batches hold the prefix, the last word and, as ``inner``, the rest of the prefix.
+    """
+    for batch in batches:
+        prefix, last, inner = (batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "last", "inner"))
+        ids = [extend(prefix, last), last if length == 2 else extend(inner, last)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(i.view(np.int64)) for i in ids)], [*batch.schema.names, "id", "suffix"])
 
 
 def _word_marks(words: DataFrame) -> np.ndarray:
@@ -205,7 +213,7 @@ def _word_marks(words: DataFrame) -> np.ndarray:
 
 
 def _count_next_level(texts: DataFrame, levels: list[DataFrame], least: int) -> DataFrame:
-    """Ids and counts of the frequent phrases one word longer than those of the last level."""
+    """Prefix, last word and count of the frequent phrases one word longer than those of the last level."""
     context = texts.sparkSession.sparkContext
     blocks, length = sum(level.count() for level in levels) // TRIE_PHRASES + 1, len(levels)
     marks, found = context.broadcast(_word_marks(levels[0])), []
@@ -218,7 +226,7 @@ def _count_next_level(texts: DataFrame, levels: list[DataFrame], least: int) ->
             return count_longer(batches, *trie.value, length, marks.value, blocks == 1)
 
         found.append(texts.mapInArrow(count, COUNTED))
-    return reduce(DataFrame.unionAll, found).groupBy("id", "prefix", "suffix", "last").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    return reduce(DataFrame.unionAll, found).groupBy("prefix", "last").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
 
 def frequent_phrases(texts: DataFrame, least: int, folder: str) -> tuple[DataFrame, list[DataFrame]]:
@@ -236,13 +244,15 @@ def frequent_phrases(texts: DataFrame, least: int, folder: str) -> tuple[DataFra
     levels = [words.where(F.col("a") >= least).select("lang", "phrase", "id", "a", *same, none.alias("lefts"), none.alias("rights"))]
     while len(levels) < LONGEST:
         shorter = levels[-1]
-        start = shorter.select(F.col("id").alias("prefix"), "lang", "first", F.col("phrase").alias("begin"), F.array_append("lefts", F.col("a")).alias("lefts"))
+        length, start = len(levels) + 1, shorter.select(F.col("id").alias("prefix"), F.col("suffix").alias("inner"), "lang", "first", F.col("phrase").alias("begin"), F.array_append("lefts", F.col("a")).alias("lefts"))
         rest = shorter.select(F.col("id").alias("suffix"), F.array_prepend("rights", F.col("a")).alias("rights"))
         end = levels[0].select(F.col("id").alias("last"), F.col("phrase").alias("word"))
-        longer = _count_next_level(texts, levels, least).join(start, "prefix").join(rest, "suffix").join(end, "last")
+        longer = _count_next_level(texts, levels, least).join(start, "prefix").join(end, "last")
+        schema = T.StructType([*longer.schema.fields, T.StructField("id", T.LongType()), T.StructField("suffix", T.LongType())])
+        longer = longer.mapInArrow(lambda batches, length=length: with_ids(batches, length), schema).join(rest, "suffix")
         longer = longer.withColumn("phrase", F.concat_ws(" ", "begin", "word")).select(shorter.columns)
-        longer.write.parquet(f"{folder}/{len(levels) + 1}")
-        levels.append(spark.read.schema(longer.schema).parquet(f"{folder}/{len(levels) + 1}"))
+        longer.write.parquet(f"{folder}/{length}")
+        levels.append(spark.read.schema(longer.schema).parquet(f"{folder}/{length}"))
     return words, levels
 
 

@@ -33,6 +33,7 @@ SPACE, END, START = 0x20, 0x0A, 0x0B  # white space is folded into spaces, which
 CLEAN = np.where(WHITESPACE, SPACE, LOWER).astype(np.uint8)
 STEP = 4096  # windows predicted between two changes of the weights
 PRIOR = 0.05
+WORD = np.uint64(1 << 62)  # marks the keys of words; windows take 48 bits
 
 
 def clean_stream(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -55,11 +56,11 @@ def stream_windows(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stream_words(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """End position and hash of every word; a text's end counts as an empty word."""
+    """End position and key of every word; a text's end counts as an empty word."""
     limits = np.flatnonzero((stream == SPACE) | (stream == END) | (stream == START))
     ends, starts = limits[1:], limits[:-1] + 1
     real = stream[ends] != START
-    return ends[real], segment_hashes(running_sums(stream), starts[real], ends[real]) >> np.uint64(1)
+    return ends[real], segment_hashes(running_sums(stream), starts[real], ends[real]) >> np.uint64(1) | WORD
 
 
 def _first_of_each(ordered: np.ndarray) -> np.ndarray:
@@ -83,19 +84,20 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 def block_keys(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct windows and words of a block, with their number in the texts to learn from."""
-    found = {True: [], False: []}
+    found = []
     for batch in batches:
         learns = batch.column("_learns").to_numpy(zero_copy_only=False)
         for row, data, bounds in text_chunks(batch.column("_text")):
             stream = clean_stream(data, bounds)
             texts_end = np.flatnonzero(stream == END)
-            for is_word, (at, keys) in ((True, stream_words(stream)), (False, stream_windows(stream))):
+            for at, keys in (stream_words(stream), stream_windows(stream)):
                 used = np.repeat(learns[row : row + len(texts_end)], np.diff(np.searchsorted(at, texts_end, "right"), prepend=0))
-                found[is_word].append(_counted(keys, used))
-    for is_word, parts in found.items():
-        keys, counts = _merged(parts)
-        columns = [np.full(len(keys), key[0].as_py(), np.int32), np.full(len(keys), is_word), keys.view(np.int64), counts]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_block", "is_word", "key", "n"])
+                found.append(_counted(keys, used))
+            if len(found) > 16:
+                found = [_merged(found)]
+    keys, counts = _merged(found)
+    columns = [np.full(len(keys), key[0].as_py(), np.int32), keys.view(np.int64), counts]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_block", "key", "n"])
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -179,10 +181,7 @@ def window_scores(windows: np.ndarray, counts: np.ndarray, pairs: np.ndarray) ->
 
 def block_scores(texts: pa.Table, values: pa.Table) -> pa.Table:
     """Sums of the looked-up values over every text of a block."""
-    known = {}
-    for is_word in (True, False):
-        part = values.filter(values["is_word"] if is_word else pc.invert(values["is_word"]))
-        known[is_word] = KeyTable(part["key"].to_numpy().view(np.uint64)), part["value"].to_numpy()
+    known, values = KeyTable(values["key"].to_numpy().view(np.uint64)), values["value"].to_numpy()
     out = [[np.zeros(0, t)] for t in (np.int64, np.int64, float, float, np.int64)]
     for batch in texts.to_batches():
         for _, data, bounds in text_chunks(batch.column("_text")):
@@ -190,8 +189,8 @@ def block_scores(texts: pa.Table, values: pa.Table) -> pa.Table:
             starts = np.r_[0, np.flatnonzero(stream == END)[:-1] + 1]
             word_at, words = stream_words(stream)
             at, windows = stream_windows(stream)
-            counts = known[True][1][known[True][0].places(words)]
-            scores = known[False][1][known[False][0].places(windows)]
+            counts = values[known.places(words)]
+            scores = values[known.places(windows)]
             first_word, first = np.searchsorted(word_at, starts), np.searchsorted(at, starts)
             out[0].append(np.diff(first_word, append=len(words)))
             out[1].append(np.add.reduceat((counts > 0).astype(np.int64), first_word))
@@ -217,11 +216,12 @@ def score_texts(documents: DataFrame, learns: str, folder: str) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     texts = texts.withColumn("_block", F.pmod(F.xxhash64("doc_id", "_text"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
 
-    texts.groupBy("_block").applyInArrow(block_keys, "_block int, is_word boolean, key long, n long").write.parquet(f"{folder}/blocks")
-    keys = spark.read.parquet(f"{folder}/blocks")
-    keys.groupBy("is_word", "key").agg(F.sum("n").alias("n")).write.partitionBy("is_word").parquet(f"{folder}/totals")
-    totals = spark.read.schema("key long, n long, is_word boolean").parquet(f"{folder}/totals")
-    words, windows = totals.where("is_word"), totals.where("not is_word")
+    texts.groupBy("_block").applyInArrow(block_keys, "_block int, key long, n long").write.parquet(f"{folder}/blocks")
+    keys = spark.read.schema("_block int, key long, n long").parquet(f"{folder}/blocks")
+    keys.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/totals")
+    totals = spark.read.schema("key long, n long").parquet(f"{folder}/totals")
+    is_word = F.col("key") >= int(WORD)
+    words, windows = totals.where(is_word), totals.where(~is_word)
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     pairs = np.zeros((256, 256))  # at most 65,536 rows
     for pair, n in windows.groupBy(F.expr("shiftright(key, 32)")).agg(F.sum("n")).toLocalIterator():
@@ -229,13 +229,14 @@ def score_texts(documents: DataFrame, learns: str, folder: str) -> DataFrame:
 
     def scored(table: pa.Table) -> pa.Table:
         found, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-        return pa.table({"is_word": np.zeros(len(found), bool), "key": table["key"], "value": window_scores(found, counts, pairs)})
+        scores = window_scores(found, counts, pairs).astype(np.float32)  # short numbers take less room on the way
+        return pa.table({"key": table["key"], "value": scores.astype(float)})
 
     groups = windows.count() // GROUP_WINDOWS + 1
     near = F.expr("shiftright(key, 24) & 65535")
-    model = windows.groupBy(F.pmod(F.xxhash64(near), F.lit(groups)).alias("_group")).applyInArrow(scored, "is_word boolean, key long, value double")
-    values = model.unionByName(words.select("is_word", "key", F.col("n").cast("double").alias("value")))
-    looked_up = keys.select("_block", "is_word", "key").join(values, ["is_word", "key"])
+    model = windows.groupBy(F.pmod(F.xxhash64(near), F.lit(groups)).alias("_group")).applyInArrow(scored, "key long, value double")
+    values = model.unionByName(words.select("key", F.col("n").cast("double").alias("value")))
+    looked_up = keys.select("_block", "key").join(values, "key")
 
     schema = "doc_id long, _learns boolean, n_tokens long, n_known long, _logs double, score double, n_bytes long"
     result = texts.groupBy("_block").cogroup(looked_up.groupBy("_block")).applyInArrow(block_scores, schema)
