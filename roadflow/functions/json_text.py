@@ -15,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A bare NaN / Infinity / -Infinity token after ':', '[' or ',' and before ',', '}' or ']';
-# outside of strings, all that follows is text between complete string literals.
-_OUTSIDE_STRINGS = r'(?=(?:[^"]*+"(?:[^"\\]++|\\.)*+")*+[^"]*+$)'
-_NON_FINITE_TOKEN = r"(?<lead>[:\[,]\s*)(?:NaN|-?Infinity)(?=\s*[,}\]])" + _OUTSIDE_STRINGS
-_NON_FINITE_NUMBER = "${lead}1e999"
+# The parts of a JSON text: string literals, bare non-finite tokens, and all else. Taken from
+# the left, no token inside a string or glued to a number is mistaken for a bare one.
+_JSON_PARTS = r'(?s)"(?:[^"\\]++|\\.)*+"|(?<![\w.+-])(?:NaN|-?Infinity)(?![\w.+-])|[^"NI-]++|.'
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -36,7 +35,9 @@ def with_single_value(df: DataFrame, text: str, out: str, non_finite: bool = Tru
     wrapped = F.concat(F.lit("["), F.col(text), F.lit(',"'), marker, F.lit('"]'))
     doc = F.try_parse_json(wrapped)
     if non_finite:
-        doc = F.coalesce(doc, F.try_parse_json(F.regexp_replace(wrapped, _NON_FINITE_TOKEN, _NON_FINITE_NUMBER)))
+        parts = F.transform(F.regexp_extract_all(wrapped, F.lit(_JSON_PARTS), F.lit(0)), lambda part: F.when(part.isin(*_NON_FINITE), "1e999").otherwise(part))
+        bare = F.col(text).contains("NaN") | F.col(text).contains("Infinity")
+        doc = F.coalesce(doc, F.when(bare, F.try_parse_json(F.array_join(parts, ""))))
     tmp = f"_{out}_values"
     staged = df.withColumn(tmp, F.try_variant_get(doc, "$", "array<variant>"))
     marked = F.try_variant_get(F.try_element_at(F.col(tmp), F.lit(2)), "$", "string") == marker

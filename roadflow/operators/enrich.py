@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.metrics import peak_category, total_emissions_estimate, vehicles_per_unit_density
-from roadflow.schemas import ENRICHED_COLUMNS, MEASURES
+from roadflow.schemas import ENRICHED_COLUMNS, FEED_MEASURES, MEASURES
 
 
 def star_join(
@@ -52,6 +52,15 @@ def star_join(
     ).select(*ENRICHED_COLUMNS)
 
 
+def facts_with_members(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every fact with the values of its members, those with a missing time or place included."""
+    rows = tables["fact_traffic"].join(tables["dim_time"], "time_id").join(tables["dim_location"], "location_id")
+    for table, key in (("dim_weather", "weather_id"), ("dim_incident", "incident_id"), ("dim_congestion", "congestion_id")):
+        rows = rows.join(F.broadcast(tables[table]), key)
+    labels = ("weather_condition", "incident_type", "number_of_lanes", "population_density", "congestion_level")
+    return rows.select("traffic_id", "timestamp", *labels, *FEED_MEASURES)
+
+
 def report_scope(enriched: DataFrame, max_id: int = 61000) -> DataFrame:
     """Enriched rows with a known time and a fact id at most ``max_id``.
 

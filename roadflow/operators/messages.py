@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadflow import session
 from roadflow.functions import json_text as J
 from roadflow.functions.metrics import speed_in_kmh
-from roadflow.functions.parsing import reading_time
+from roadflow.functions.parsing import finite_number, reading_time
 from roadflow.operators.quality import is_valid_reading
 from roadflow.operators.typed import distinct_rows
 from roadflow.schemas import ALERT_TYPE, FEED_MEASURES, LOW_SPEED_THRESHOLD, MESSAGE_MEASURE_KEYS
@@ -203,3 +203,39 @@ def encode_messages(typed: DataFrame) -> DataFrame:
     rows = distinct_rows(typed)
     ts = F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss")
     return rows.select("row_id", message_json(ts, {m: F.col(m) for m in FEED_MEASURES}).alias("value"))
+
+
+_RECOVERED_KEYS = {"timestamp": "timestamp_text", **{k.lower(): m for k, m in MESSAGE_MEASURE_KEYS.items()}, "sensor_id": "sensor_id"}
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def recover_readings(records: DataFrame) -> DataFrame:
+    """Every record that gives no valid reading, read once more with allowances.
+
+    An array of one object stands for the object, keys match in any letter case, numbers may
+    come as text, and a T may stand between date and time. ``recovered`` tells whether a valid
+    reading came out; a record that holds one of the keys twice is never recovered, as either
+    value could be the right one. All records keep their raw text.
+    """
+    failed = classify_records(records).where(~is_valid_flag()).select("partition", "offset", "raw_text")
+    docs = J.with_single_value(failed, "raw_text", "_doc")
+    in_array = F.when(J.is_object(F.col("_doc")), F.concat(F.lit("["), "raw_text", F.lit("]"))).when(J.is_array(F.col("_doc")), F.col("raw_text"))
+    # Unlike an object, a map keeps repeated keys.
+    docs = docs.withColumn("_objects", F.from_json(in_array, "array<map<string, variant>>")).drop("_doc")
+    entries = F.when(F.size("_objects") == 1, F.map_entries(F.get("_objects", F.lit(0))))
+    folded = F.transform(entries, lambda e: F.struct(F.translate(e["key"], _UPPER, _LOWER).alias("key"), e["value"].alias("value")))
+    docs = docs.withColumn("_entries", F.filter(folded, lambda e: e["key"].isin(*_RECOVERED_KEYS))).drop("_objects")
+    docs = J.plan_barrier(docs)
+    single = F.size(F.array_distinct(F.transform("_entries", lambda e: e["key"]))) == F.size("_entries")
+
+    def text(key: str, only_strings: bool) -> F.Column:
+        value = F.get(F.filter("_entries", lambda e: e["key"] == key), F.lit(0))["value"]
+        kind = J.json_type(value)
+        usable = (kind == "STRING") if only_strings else (kind == "STRING") | J.is_number_type(kind)
+        return F.when(usable, F.try_variant_get(value, "$", "string"))
+
+    texts = docs.select("partition", "offset", "raw_text", single.alias("_single"), *[text(k, k in ("timestamp", "sensor_id")).alias(c) for k, c in _RECOVERED_KEYS.items()])
+    blank = F.regexp_replace("timestamp_text", r"^(\s*[0-9]{4}-[0-9]{2}-[0-9]{2})T", "$1 ")
+    read = texts.select("partition", "offset", "raw_text", "_single", reading_time(blank).alias("reading_time"), *[finite_number(m).alias(m) for m in FEED_MEASURES], "sensor_id")
+    recovered = F.coalesce(F.col("_single") & is_valid_reading("reading_time"), F.lit(False))
+    return J.plan_barrier(read.withColumn("recovered", recovered).drop("_single"))

@@ -1,124 +1,60 @@
-"""Quartiles and interquartile outlier removal.
-
-Exact quartiles are order statistics: with n non-null values sorted ascending, q1 is the
-value at position ceil(0.25 n) and q3 the one at ceil(0.75 n). They are found by
-distributed narrowing rather than a global sort: each round splits the interval that
-holds a wanted position into buckets at approximate quantiles, counts the rows per bucket
-(one aggregate, partial on every task), and keeps the bucket that holds the position.
-An interval with at most ``fetch_limit``
-distinct values is answered from its value counts at once. Every transfer to the driver
-is bounded by ``fetch_limit`` or by the bucket count, never by the data.
+"""Quantiles that are values of the data, and interquartile outlier removal.
+
+With n non-null values sorted ascending, the p-quantile is the value at position
+ceil(p n). It is found for any number of groups and columns at once, without sorting or
+counting all distinct values: a first pass counts each group's rows in buckets of nearby
+values, running sums over the buckets tell which one holds the wanted position, and only
+the values of that bucket are counted one by one. A group that holds most rows is thereby
+spread over many buckets, and every count aggregates on each task before the shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.schemas import MEASURES
 
 QUARTILES = (0.25, 0.75)
+BUCKETS_PER_FOLD = 1024  # buckets between a value and e times it
 
 
-def rank_positions(n: int, probabilities: Iterable[float]) -> dict[float, int]:
-    """1-based positions ceil(p * n) of the wanted order statistics."""
-    return {p: max(1, math.ceil(p * n - 1e-9)) for p in probabilities}
-
-
-def _in_interval(v: F.Column, lo: float | None, hi: float | None) -> F.Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v < F.lit(hi))
-    return cond
-
-
-def _bucket_bounds(splits: Sequence[float]) -> list[float]:
-    """Split points plus the next double above each, so every split value is a bucket of its own."""
-    bounds = set()
-    for s in splits:
-        if s is None or math.isnan(s):
-            continue
-        bounds.add(float(s))
-        bounds.add(math.nextafter(float(s), math.inf))
-    return sorted(bounds)
-
-
-def exact_order_statistics(
-    values: DataFrame,
-    column: str,
-    positions: Sequence[int],
-    fetch_limit: int = 100_000,
-    buckets: int = 64,
-) -> dict[int, float]:
-    """Values at the given 1-based positions of the ascending non-null values of ``column``."""
-    v = F.col(column)
-    base = values.select(v.alias("v")).where(F.col("v").isNotNull())
-    col = F.col("v")
-    result: dict[int, float] = {}
-    # Each pending position carries its interval [lo, hi) and the row count below lo.
-    pending: dict[int, tuple[float | None, float | None, int]] = {p: (None, None, 0) for p in positions}
-    while pending:
-        groups: dict[tuple, list[int]] = {}
-        for p, state in pending.items():
-            groups.setdefault(state, []).append(p)
-        pending = {}
-        for (lo, hi, below), wanted in groups.items():
-            part = base.where(_in_interval(col, lo, hi))
-            # Value counts of the interval, fetched only when there are few enough of them:
-            # the common case for measures of bounded precision, answered in one job.
-            counts = part.groupBy("v").agg(F.count(F.lit(1)).alias("c")).limit(fetch_limit + 1).collect()
-            if len(counts) <= fetch_limit:
-                _resolve(sorted(counts, key=lambda r: r["v"]), below, wanted, result)
-                continue
-            probs = [i / buckets for i in range(1, buckets)]
-            stats = part.agg(F.min("v").alias("lo"), F.percentile_approx("v", probs, buckets * 20).alias("s")).first()
-            bounds = _bucket_bounds([stats["lo"], *stats["s"]])
-            bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda s: s <= col))
-            per_bucket = {
-                r["b"]: r["c"]
-                for r in part.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
-            }
-            edges = [lo, *bounds, hi]
-            for p in wanted:
-                seen = below
-                for b in range(len(bounds) + 1):
-                    c = per_bucket.get(b, 0)
-                    if seen + c >= p:
-                        pending[p] = (edges[b], edges[b + 1], seen)
-                        break
-                    seen += c
-    return result
-
-
-def _resolve(counts, below: int, wanted: Sequence[int], result: dict[int, float]) -> None:
-    seen = below
-    todo = sorted(wanted)
-    for row in counts:
-        seen += row["c"]
-        while todo and todo[0] <= seen:
-            result[todo.pop(0)] = row["v"]
-    for p in todo:
-        result[p] = None
+def value_bucket(value: F.Column) -> F.Column:
+    """A whole number that never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_FOLD)
+
+
+def grouped_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """One row per group: the keys, ``n`` (non-null values) and a column for each named quantile.
+
+    Null keys form groups of their own; groups without a value are left out.
+    """
+    rows = rows.where(F.col(value).isNotNull()).select(F.struct(*keys).alias("g"), F.col(value).alias("v"))
+    rows = rows.withColumn("b", value_bucket(F.col("v")))
+    group = Window.partitionBy("g")
+    upto = group.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = rows.groupBy("g", "b").agg(F.count("*").alias("c"))
+    buckets = buckets.select("*", F.sum("c").over(upto).alias("end"), F.sum("c").over(group).alias("n"))
+    position = [F.struct(F.lit(name).alias("q"), F.ceil(F.col("n") * F.lit(Decimal(str(p)))).cast("long").alias("at")) for name, p in quantiles.items()]
+    wanted = buckets.withColumn("w", F.explode(F.array(*position))).select("g", "b", "n", "w.q", (F.col("w.at") - F.col("end") + F.col("c")).alias("rest"), "c")
+    wanted = wanted.where(F.col("rest").between(1, F.col("c"))).drop("c")
+
+    inside = rows.join(wanted.select("g", "b").distinct(), ["g", "b"], "left_semi").groupBy("g", "b", "v").agg(F.count("*").alias("c"))
+    running = Window.partitionBy("g", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = inside.withColumn("end", F.sum("c").over(running)).join(wanted, ["g", "b"]).where(F.col("end") >= F.col("rest"))
+    columns = [F.min(F.when(F.col("q") == name, F.col("v"))).alias(name) for name in quantiles]
+    return found.groupBy("g").agg(F.max("n").alias("n"), *columns).select("g.*", "n", *quantiles)
 
 
 def exact_quartiles(df: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, tuple[float | None, float | None]]:
     """Exact (q1, q3) of each column; (None, None) for a column without values."""
-    counts = df.agg(*[F.count(c).alias(c) for c in columns]).first()
-    out = {}
-    for c in columns:
-        n = counts[c]
-        if not n:
-            out[c] = (None, None)
-            continue
-        pos = rank_positions(n, QUARTILES)
-        stats = exact_order_statistics(df, c, sorted(set(pos.values())))
-        out[c] = (stats[pos[0.25]], stats[pos[0.75]])
-    return out
+    measures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns]))
+    found = grouped_quantiles(df.select(measures.alias("m")).select("m.*"), ["measure"], "value", dict(zip(("q1", "q3"), QUARTILES)))
+    quartiles = {r["measure"]: (r["q1"], r["q3"]) for r in found.collect()}
+    return {c: quartiles.get(c, (None, None)) for c in columns}
 
 
 def approx_quartiles(

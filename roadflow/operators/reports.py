@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.quantiles import grouped_quantiles
 from roadflow.schemas import EVENING_PEAK, LOW_SPEED_THRESHOLD, MORNING_PEAK
 
 
@@ -162,3 +163,35 @@ def location_peak_share(enriched: DataFrame) -> DataFrame:
         F.when(total != 0, F.col("_morning") / total).alias("morning_share"),
         F.when(total != 0, F.col("_evening") / total).alias("evening_share"),
     )
+
+
+def travel_time_reliability(enriched: DataFrame) -> DataFrame:
+    """Per location and peak category, how far a bad trip exceeds a typical one.
+
+    The typical and the late time are the exact median and 95th percentile of the travel
+    times; their ratio is null unless the typical time is above 0.
+    """
+    times = grouped_quantiles(
+        enriched, ["number_of_lanes", "population_density", "peak_category"], "travel_time", {"typical_time": 0.5, "late_time": 0.95}
+    )
+    typical = F.when(F.col("typical_time") > 0, F.col("typical_time"))
+    return times.withColumnRenamed("n", "readings").withColumn("reliability_index", F.col("late_time") / typical)
+
+
+def vehicle_delay_by_cause(enriched: DataFrame) -> DataFrame:
+    """Vehicle hours lost per location, split into delay from incidents, weather and demand.
+
+    Delay counts from the location's normal time, the median travel time outside the peaks in
+    clear weather without an incident. Locations without such readings have null delays.
+    """
+    place = ["number_of_lanes", "population_density"]
+    calm = enriched.where((F.col("peak_category") == "Off Peak") & (F.col("weather_condition") == "Clear") & (F.col("incident_type") == "No Incident"))
+    normal = grouped_quantiles(calm, place, "travel_time", {"normal_time": 0.5}).select(F.struct(*place).alias("place"), "normal_time")
+    rows = enriched.select(F.struct(*place).alias("place"), "traffic_volume", "travel_time", "weather_condition", "incident_type").join(normal, "place", "left")
+    lost = F.greatest("traffic_volume", F.lit(0.0)) * F.greatest(F.col("travel_time") - F.col("normal_time"), F.lit(0.0)) / 60
+    lost = F.when(F.col("normal_time").isNotNull(), lost)
+    cause = F.when(F.col("incident_type") != "No Incident", "incident").when(F.col("weather_condition") != "Clear", "weather").otherwise("demand")
+    sums = [F.sum(F.when(F.col("lost").isNotNull(), F.when(F.col("cause") == c, F.col("lost")).otherwise(0.0))).alias(f"{c}_delay") for c in ("incident", "weather", "demand")]
+    total = F.col("incident_delay") + F.col("weather_delay") + F.col("demand_delay")
+    found = rows.select("place", "normal_time", lost.alias("lost"), cause.alias("cause")).groupBy("place").agg(F.count("*").alias("readings"), F.max("normal_time").alias("normal_time"), *sums)
+    return found.select("place.*", "readings", "normal_time", "incident_delay", "weather_delay", "demand_delay", total.alias("total_delay"))

@@ -129,3 +129,37 @@ def unresolved_fact_keys(wh: Warehouse) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Natural key of each dimension's members.
+NATURAL_KEYS = {
+    "dim_weather": ("weather_id", ["weather_condition"]),
+    "dim_incident": ("incident_id", ["incident_type"]),
+    "dim_congestion": ("congestion_id", ["congestion_level"]),
+    "dim_time": ("time_id", ["timestamp"]),
+    "dim_location": ("location_id", ["number_of_lanes", "population_density"]),
+}
+
+
+def repair_duplicates(wh: Warehouse) -> bool:
+    """Merge members and facts that were loaded more than once; returns whether there were any.
+
+    Of the members with one natural key (null equal to null) the one with the smallest id
+    stays, facts are pointed at it, and each fact id keeps one fact. Readers see the repaired
+    tables all at once; a warehouse without duplicates is not touched.
+    """
+    tables = wh.tables()
+    facts, duplicates = tables["fact_traffic"], False
+    for table, (key, natural) in NATURAL_KEYS.items():
+        members = tables[table].withColumn("_natural", F.struct(*natural))
+        kept = members.groupBy("_natural").agg(F.min(key).alias("_kept"))
+        replaced = members.join(kept, "_natural").where(F.col(key) != F.col("_kept")).select(key, "_kept")
+        if replaced.isEmpty():
+            continue
+        duplicates = True
+        tables[table] = tables[table].join(replaced.select(key), key, "left_anti")
+        facts = facts.join(replaced, key, "left").withColumn(key, F.coalesce("_kept", key)).drop("_kept")
+    if duplicates or not facts.groupBy("traffic_id").count().where("count > 1").isEmpty():
+        wh.replace_all(tables | {"fact_traffic": facts.dropDuplicates(["traffic_id"])})
+        return True
+    return False

@@ -58,6 +58,18 @@ def feed_topic_reconciliation_job(spark: SparkSession, source_dir: str) -> DataF
     return slots_per_day(spark.read.schema(slots.schema).parquet(path))
 
 
+def quarantine_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the records without a valid reading more leniently and store all of them.
+
+    Recovered readings land in the folder ``recovered=true``; the others stay in quarantine
+    with their raw text, in ``recovered=false``.
+    """
+    path = work_dir(spark, "quarantine-recovery")
+    rows = M.recover_readings(_records(spark, source_dir))
+    rows.write.partitionBy("recovered").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).where("recovered").drop("recovered", "raw_text")
+
+
 def fill_message_defaults_job(spark: SparkSession, source_dir: str) -> DataFrame:
     filled = M.fill_message_defaults(M.parse_messages(_records(spark, source_dir)))
     return filled.select("partition", "offset", "reading_time", "traffic_speed", "speed_unit", "direction")

@@ -7,7 +7,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import reports
+from roadflow.operators import forecast, reports
 from roadflow.operators.enrich import report_scope
 from roadflow.operators.quality import row_frequencies
 from roadflow.plans.catalog import enriched, loaded_warehouse
@@ -113,3 +113,23 @@ def location_peak_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def row_frequencies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return row_frequencies(enriched(spark, source_dir))
+
+
+def travel_time_reliability_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.travel_time_reliability(enriched(spark, source_dir))
+
+
+def vehicle_delay_by_cause_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.vehicle_delay_by_cause(enriched(spark, source_dir))
+
+
+def traffic_volume_prediction_job(spark: SparkSession, source_dir: str, split: str = "2025-06-01 00:00:00") -> DataFrame:
+    """Learn from the readings before ``split`` and predict the volume of those from then on.
+
+    Without earlier readings nothing is predicted.
+    """
+    rows, at = enriched(spark, source_dir), F.lit(split).cast("timestamp_ntz")
+    earlier, later = rows.where(F.col("timestamp") < at), rows.where(F.col("timestamp") >= at)
+    if earlier.isEmpty():
+        return later.limit(0).select("traffic_id", "timestamp", "traffic_volume", F.col("traffic_volume").alias("predicted_volume"))
+    return forecast.predict_volume(forecast.learn_volume(earlier), later)

@@ -4,10 +4,15 @@ Tables only grow by appends of rows they do not hold yet, so a load that stops a
 point (between tables, or inside a write whose files were never committed) can simply
 be run again. Spark's file commit protocol keeps uncommitted task files in
 ``_temporary`` folders, which readers ignore.
+
+A repair that changes stored rows writes all six tables anew below a version folder and then
+adds one marker file. Readers follow the newest marker, so they see the tables from before
+the repair or those from after it, never a mixture.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +60,13 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    def _versions(self) -> list[str]:
+        """Folder names of the committed versions, oldest first."""
+        fs, folder = _file_system(self.spark, f"{self.root.rstrip('/')}/_versions")
+        return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+
     def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+        return "/".join([self.root.rstrip("/"), *self._versions()[-1:], table])
 
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
@@ -79,14 +89,25 @@ class Warehouse:
         return self.read_stored(table).select(*[f.name for f in STAR_SCHEMAS[table].fields])
 
     def append(self, table: str, rows: DataFrame) -> None:
+        self._write(table, rows, self.path(table))
+
+    def _write(self, table: str, rows: DataFrame, path: str) -> None:
         schema = STAR_SCHEMAS[table]
         out = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         if table == "fact_traffic":
             # Each block is gathered before the write, in several tasks if it is large, so it gets few files.
             blocks = out.withColumn(FACT_BLOCK, fact_block(F.col("traffic_id"))).hint("rebalance", FACT_BLOCK)
-            blocks.write.mode("append").partitionBy(FACT_BLOCK).parquet(self.path(table))
+            blocks.write.mode("append").partitionBy(FACT_BLOCK).parquet(path)
         else:
-            out.write.mode("append").parquet(self.path(table))
+            out.write.mode("append").parquet(path)
+
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Store new contents of all six tables and switch readers to them at once."""
+        root, version = self.root.rstrip("/"), f"v{len(self._versions()) + 1:06d}-{uuid.uuid4().hex[:12]}"
+        for table in STAR_TABLES:
+            self._write(table, tables[table], f"{root}/{version}/{table}")
+        fs, marker = _file_system(self.spark, f"{root}/_versions/{version}")
+        fs.create(marker, False).close()
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in STAR_TABLES}

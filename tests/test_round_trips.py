@@ -63,3 +63,14 @@ def test_quoted_csv_cells(spark, scratch):
         csv.writer(fh).writerows([["Row_Id", "Weather_Conditions", "Traffic_Volume"], *([i, n, 10 + i] for i, n in enumerate(notes))])
     rows = read_feed_csv(spark, path).orderBy("Row_Id").collect()
     assert [(r.Weather_Conditions, r.Traffic_Volume) for r in rows] == [(n, str(10 + i)) for i, n in enumerate(notes)]
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, small, scratch):
+    feed = spark.read.parquet(f"{small}/road_readings.parquet")
+    path = f"{scratch}/two orders"
+    options = {"header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    feed.where("Row_Id % 2 = 0").coalesce(2).write.options(**options).csv(path)
+    feed.where("Row_Id % 2 = 1").select(*reversed(feed.columns)).coalesce(1).write.mode("append").options(**options).csv(path)
+    columns = ["row_id", "sensor_id", "timestamp", "traffic_volume", "traffic_speed", "travel_time", "number_of_lanes", "population_density"]
+    from_csv = typed_readings(read_feed_csv(spark, path)).select(columns)
+    assert sorted(map(str, from_csv.collect())) == sorted(map(str, typed_readings(feed).select(columns).na.replace("", None, "sensor_id").collect()))
