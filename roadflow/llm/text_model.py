@@ -31,7 +31,7 @@ GROUP_WINDOWS = 1 << 17  # distinct windows that share mixing weights, on averag
 CONTEXTS = 5  # longest context in bytes
 SPACE, END, START = 0x20, 0x0A, 0x0B  # white space is folded into spaces, which frees the other two
 CLEAN = np.where(WHITESPACE, SPACE, LOWER).astype(np.uint8)
-STEP = 4096  # windows predicted between two changes of the weights
+STEP = 4096  # most windows predicted at once; the weights change at least 64 times in a pass over enough windows
 PRIOR = 0.05
 WORD = np.uint64(1 << 62)  # marks the keys of words; windows take 48 bits
 
@@ -151,9 +151,10 @@ def window_scores(windows: np.ndarray, counts: np.ndarray, pairs: np.ndarray) ->
     levels[0] = 2 - levels[1]
     learned = np.flatnonzero(counts > 0)
     learned = learned[np.argsort(mix(windows[learned]))]  # an order that does not depend on the input's
+    step = min(STEP, len(learned) // 64 + 16)
     for turn in range(2):
-        for begin in range(0, len(learned), STEP):
-            rows = learned[begin : begin + STEP]
+        for begin in range(0, len(learned), step):
+            rows = learned[begin : begin + step]
             inputs, gate = model.inputs(rows, 1)
             mixed = np.einsum("kbn,bnk->bn", inputs, weights[gate])
             predicted, weight = _squash(mixed), np.broadcast_to(counts[rows], gate.shape)
