@@ -217,9 +217,9 @@ def score_texts(documents: DataFrame, learns: str, folder: str) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     texts = texts.withColumn("_block", F.pmod(F.xxhash64("doc_id", "_text"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
 
-    texts.groupBy("_block").applyInArrow(block_keys, "_block int, key long, n long").write.parquet(f"{folder}/blocks")
+    texts.groupBy("_block").applyInArrow(block_keys, "_block int, key long, n long").write.option("compression", "zstd").parquet(f"{folder}/blocks")
     keys = spark.read.schema("_block int, key long, n long").parquet(f"{folder}/blocks")
-    keys.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/totals")
+    keys.groupBy("key").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{folder}/totals")
     totals = spark.read.schema("key long, n long").parquet(f"{folder}/totals")
     is_word = F.col("key") >= int(WORD)
     words, windows = totals.where(is_word), totals.where(~is_word)
