@@ -1,12 +1,14 @@
-"""Compare the batch feed with the sensor topic, reading by reading."""
+"""Compare and merge the batch feed and the sensor topic, reading by reading."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.metrics import speed_in_kmh
 from roadflow.operators.quality import is_valid_reading
 from roadflow.operators.typed import distinct_rows
+from roadflow.schemas import FEED_MEASURES
 
 
 def reading_slots(typed: DataFrame, valid_messages: DataFrame) -> DataFrame:
@@ -32,3 +34,23 @@ def slots_per_day(slots: DataFrame) -> DataFrame:
     """Slots of each status per calendar date."""
     counts = [F.count_if(F.col("status") == s).alias(s) for s in ("agreeing", "differing", "feed_only", "topic_only")]
     return slots.groupBy(F.to_date("reading_time").alias("reading_date")).agg(*counts)
+
+
+def unified_history(typed: DataFrame, valid_messages: DataFrame) -> DataFrame:
+    """One reading per sensor and time, whichever side delivered it.
+
+    The measures all come from one reading: the feed's with the greatest row id, or without
+    one the topic's latest by partition and offset. Speeds are in km/h. ``source`` tells where
+    the pair occurs: feed, topic or both. Readings without a sensor are left out.
+    """
+    names = ["speed_kmh" if m == "traffic_speed" else m for m in FEED_MEASURES]
+    feed = typed.where(is_valid_reading() & F.col("sensor_id").isNotNull()).withColumns({"speed_kmh": F.col("traffic_speed"), "reading_time": F.col("timestamp")})
+    topic = valid_messages.where("sensor_id is not null").withColumn("speed_kmh", speed_in_kmh("traffic_speed", "speed_unit"))
+    sides = []
+    for rows, is_feed, order in ((feed, True, ("row_id", F.lit(0))), (topic, False, ("partition", "offset"))):
+        first, second = (F.col(c) if isinstance(c, str) else c for c in order)
+        reading = F.struct(F.lit(is_feed).alias("feed"), first.cast("long").alias("first"), second.cast("long").alias("second"), *names)
+        sides.append(rows.select("sensor_id", "reading_time", reading.alias("reading"), F.lit(not is_feed).alias("topic")))
+    best = sides[0].union(sides[1]).groupBy("sensor_id", "reading_time").agg(F.max("reading").alias("reading"), F.bool_or("topic").alias("topic"))
+    source = F.when(F.col("reading.feed") & F.col("topic"), "both").when(F.col("topic"), "topic").otherwise("feed")
+    return best.select("sensor_id", "reading_time", source.alias("source"), *[F.col(f"reading.{n}").alias(n) for n in names])

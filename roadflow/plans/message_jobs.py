@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import messages as M
 from roadflow.operators import replay as R
-from roadflow.operators.reconcile import reading_slots, slots_per_day
+from roadflow.operators.reconcile import reading_slots, slots_per_day, unified_history
 from roadflow.plans.catalog import typed_feed
 from roadflow.session import work_dir
 from roadflow.sources.tables import SourceTables
@@ -58,6 +58,14 @@ def feed_topic_reconciliation_job(spark: SparkSession, source_dir: str) -> DataF
     return slots_per_day(spark.read.schema(slots.schema).parquet(path))
 
 
+def unified_sensor_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge feed and topic into one stored history with one reading per sensor and time."""
+    path = work_dir(spark, "sensor-history")
+    history = unified_history(typed_feed(spark, source_dir), M.valid_readings(M.parse_messages(_records(spark, source_dir))))
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def quarantine_recovery_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the records without a valid reading more leniently and store all of them.
 
