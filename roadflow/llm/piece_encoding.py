@@ -23,7 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-CACHED_WORDS = 250_000  # bounds a worker's memory, not what is encoded
+CACHED_WORDS = 250_000
+CACHED_LENGTH = 64  # longer words are encoded each time; both together bound a worker's memory
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 LETTER_RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+")
 MIXED = re.compile(f"[{LETTERS}][^{LETTERS}{SPACE}]|[^{LETTERS}{SPACE}][{LETTERS}]")
@@ -138,9 +139,12 @@ class PieceModel:
         ids = []
         for i, run in enumerate(runs or [part]):
             cache, mark = (self.inner, "") if i else (self.words, SPACE)
-            if run not in cache:
-                cache[run] = array("i", self.encode_word(mark + run)).tobytes()
-            ids.append(cache[run])
+            found = cache.get(run)
+            if found is None:
+                found = array("i", self.encode_word(mark + run)).tobytes()
+                if len(run) <= CACHED_LENGTH:
+                    cache[run] = found
+            ids.append(found)
         return b"".join(ids)
 
     def encode(self, text: str) -> np.ndarray:

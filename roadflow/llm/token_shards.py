@@ -1,10 +1,12 @@
 """Token sequences in training order, as binary shards of fixed stride.
 
 Texts are tokenised, joined with an end mark and cut into sequences of equal length. A
-keyed Feistel permutation of the sequence numbers, walked until it lands in range, gives
-every sequence its own global slot: a shuffle of the whole corpus without sorting random
-numbers. Each shard holds a range of slots. As all records have the same size, a reader
-finds any slot by multiplication and can resume anywhere.
+keyed Feistel permutation, walked until it lands in range, moves each sequence's number to
+its place in the training order: a shuffle of the whole corpus without sorting random
+numbers. Numbers leave room for the sequences of every task, so nothing has to be counted
+and texts are tokenised once. Each shard holds a range of places, without gaps, and a
+sequence's slot is its rank among all. Records have one size, so with the sizes of the
+files a reader finds any slot by multiplication and can resume anywhere.
 
 A record is ``length`` little-endian 16-bit ids and one line feed.
 """
@@ -26,12 +28,14 @@ from pyspark.sql import functions as F
 from roadflow.llm.texts import mix
 
 LENGTH = 2048
-SHARD_SEQUENCES = 8192
+SHARD_BYTES = 64 << 20  # text for one shard
+TASK_BITS = 32  # room for the sequences of one task
 PADDING = 0xFFFF
 ROUNDS = 4
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 INSIDE_SPACES = re.compile(r"\s (?:\s|$)")
-CACHED_WORDS = 400_000  # bounds a worker's memory
+CACHED_WORDS = 400_000
+CACHED_LENGTH = 32  # longer words are not kept; both together bound a worker's memory
 
 
 class Tokenizer:
@@ -58,9 +62,9 @@ class Tokenizer:
                 self.words.clear()
             for i, word in enumerate(rest):
                 if found[i] is None:
-                    if word not in self.words:
-                        self.words[word] = self._ids(" " + word)
-                    found[i] = self.words[word]
+                    found[i] = self.words.get(word) or self._ids(" " + word)
+                    if len(word) <= CACHED_LENGTH:
+                        self.words[word] = found[i]
         return b"".join([self._ids(first), *found])
 
 
@@ -98,41 +102,49 @@ def _sequences(batches, rank_file: str, length: int):
         yield [rest + np.full((stride - len(rest)) // 2, PADDING, "<u2").tobytes()]
 
 
-def write_token_shards(documents: DataFrame, folder: str, rank_file: str, key: int = 1, length: int = LENGTH, shard_sequences: int = SHARD_SEQUENCES) -> int:
+def write_token_shards(documents: DataFrame, folder: str, rank_file: str, key: int = 1, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> int:
     """Write all texts as shards below ``folder`` and return the number of sequences.
 
-    Null and empty texts are left out; repeated rows are written as often as they occur. The
-    texts are tokenised twice, first only to count each task's sequences, which is cheaper
-    than storing them. Only one count per task reaches the driver.
+    Null and empty texts are left out; repeated rows are written as often as they occur; an
+    empty table gives no shards. The documents should come from stored files, so that a task
+    that is run again meets its texts in the same order.
     """
     texts = documents.select("text").where("text <> ''")
-
-    def count(batches):
-        n = sum(map(len, _sequences(batches, rank_file, length)))
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([n], pa.int64())], ["task", "n"])
-
-    counts = {r.task: r.n for r in texts.mapInArrow(count, "task long, n long").collect()}
-    total, first, seen = sum(counts.values()), {}, 0
-    for task in sorted(counts):
-        first[task], seen = seen, seen + counts[task]
+    sizes = texts.select(F.octet_length("text").alias("size"), F.spark_partition_id().alias("task"))
+    size, last_task = sizes.agg(F.sum("size"), F.max("task")).first()
+    places = ((last_task or 0) + 1) << TASK_BITS
+    shards = max(1, -(-(size or 0) // shard_bytes))
+    width = -(-places // shards)
 
     def place(batches):
-        at = first[TaskContext.get().partitionId()]
+        at = TaskContext.get().partitionId() << TASK_BITS
         for records in _sequences(batches, rank_file, length):
-            slots = permuted(np.arange(at, at + len(records)), total, key)
+            order = permuted(np.arange(at, at + len(records)), places, key)
             at += len(records)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(records, pa.binary())], ["slot", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(order), pa.array(records, pa.binary())], ["place", "ids"])
 
-    shards = max(1, -(-total // shard_sequences))
-    placed = texts.mapInArrow(place, "slot long, ids binary").withColumn("shard", F.expr(f"cast(slot div {shard_sequences} as int)"))
-    ordered = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
+    placed = texts.mapInArrow(place, "place long, ids binary").withColumn("shard", F.expr(f"cast(place div {width} as int)"))
+    ordered = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "place")
     ordered.select("shard", F.col("ids").cast("string").alias("ids")).write.partitionBy("shard").text(folder)
-    return total
+    return sum(_shard_sizes(documents.sparkSession, folder, length).values())
+
+
+def _shard_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(folder)
+    return files.withColumn("shard", F.regexp_extract("path", r"shard=(\d+)", 1).cast("int")).where("shard is not null")
+
 
+def _shard_sizes(spark: SparkSession, folder: str, length: int) -> dict[int, int]:
+    """Sequences of each shard, in order, from the sizes of the files: one number for each shard."""
+    sizes = _shard_files(spark, folder).select("shard", "length").collect()
+    return {r.shard: r.length // (2 * length + 1) for r in sorted(sizes)}
 
-def read_token_shards(spark: SparkSession, folder: str, length: int = LENGTH, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+
+def read_token_shards(spark: SparkSession, folder: str, length: int = LENGTH) -> DataFrame:
     """slot, shard, byte_offset and ids of every stored sequence, in slot order within a shard."""
-    stride = 2 * length + 1
+    stride, first, seen = 2 * length + 1, {}, 0
+    for shard, sequences in _shard_sizes(spark, folder, length).items():
+        first[shard], seen = seen, seen + sequences
 
     def cut(batches):
         for batch in batches:
@@ -144,13 +156,11 @@ def read_token_shards(spark: SparkSession, folder: str, length: int = LENGTH, sh
                     at = start // stride + np.arange(len(ids))
                     lists = pa.ListArray.from_arrays(np.arange(0, ids.size + 1, length, dtype=np.int32), ids.ravel())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(shard * shard_sequences + at), pa.array(np.full(len(ids), shard, np.int32)), pa.array(at * stride), lists],
+                        [pa.array(first[shard] + at), pa.array(np.full(len(ids), shard, np.int32)), pa.array(at * stride), lists],
                         ["slot", "shard", "byte_offset", "ids"],
                     )
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(folder)
-    shard = F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard")
-    return files.select(shard, "content").mapInArrow(cut, "slot long, shard int, byte_offset long, ids array<int>")
+    return _shard_files(spark, folder).select("shard", "content").mapInArrow(cut, "slot long, shard int, byte_offset long, ids array<int>")
 
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:

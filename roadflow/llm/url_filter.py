@@ -9,8 +9,6 @@ shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,27 +17,31 @@ from pyspark.sql import functions as F
 # (rule, verdict): host, then path from its first slash.
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
-# Host names of unwanted sites: gambling, pharmacy and loan spam, adult, trackers, pirated software.
-UNWANTED_NAMES = """
-online-casino casino-royal best-casino-win lucky-slots slot-bonus free-bets sports-bets bet-now poker-stars-win
-jackpot-win roulette-live cheap-pills pills-online buy-viagra cheap-meds discount-pharmacy diet-pills-now fast-loans
-payday-loan easy-credit-cash make-money-fast crypto-doubler free-gift-card win-a-prize adult-dating adult-x xxx-videos
-hot-sex-cams porn-tube escort-girls nude-pics ads-track ad-server click-track pixel-tracker banner-ads popup-ads
-spam-farm link-farm seo-links cheap-seo-farm free-downloads-crack keygen-serials warez-torrent cracked-games
-replica-watches cheap-handbags-outlet miracle-cure lottery-winner
+# What unwanted sites are named after: gambling, drugs, loans and scams, adult content, advertising, piracy, counterfeits.
+UNWANTED_SUBJECTS = """
+casino poker roulette blackjack slots jackpot betting sportsbet bingo lottery gambling viagra cialis pills pharmacy
+steroids dietpills painkillers payday loans cashadvance quickcredit getrich makemoney doubler forexprofit giveaway
+winprize freegift porn xxx sexcams escorts nudes hookup adultdating milf adserver adclick popups tracker banners
+spam linkfarm backlinks clickbait torrent warez cracked keygen serials piracy nulled replica knockoff fakewatches
+miraclecure
 """.split()
-# Host names of ordinary sites, with made-up ones so that unknown names lean towards these.
-WANTED_NAMES = """
+# What ordinary sites are named after.
+WANTED_SUBJECTS = """
 news library museum university school weather recipes gardening travel history science physics biology chemistry
 mathematics medicine hospital cityhall government parliament statistics encyclopedia dictionary translation grammar
 literature poetry novels authors publisher journal magazine newspaper radio theatre orchestra concert painting
 photography architecture engineering electronics computing software programming database opensource documentation
 forum community volunteers football cycling hiking swimming railway airport harbour bakery restaurant kitchen
 furniture carpentry knitting sewing pottery astronomy geology climate forest river mountain island village
-thehen tionther anderin ingreth stoner hereat nation theater ontion thring ested blehand whener eration
+insurance banking savings pharmacology nursing dentist clinic bookshop clothing shoes hotel marketing accounting
 """.split()
-LEADS = ["", "www.", "blog.", "m."]
-PATHS = ["/", "/en/120.html", "/de/7", "/fr/342", "/es/81/", "/archive/2021"]
+# Both kinds of site use these around the subject, so they tell nothing.
+NAMINGS = ["{}", "online-{}", "best{}", "{}-now", "free-{}", "my{}24", "cheap{}", "{}world"]
+# Surroundings that every name is trained with, as (before the name, after it, path).
+SURROUNDINGS = [
+    ("", ".example.com", "/"), ("www.", ".example.org", "/en/120.html"), ("blog.", ".example.com", "/de/7"),
+    ("m.", ".example.net", "/fr/342"), ("", ".example.org", "/es/81/"), ("www.", ".example.net", "/archive/2021"),
+]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -67,24 +69,22 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]] = RUL
 def with_trigrams(urls: DataFrame) -> DataFrame:
     """Add hashed trigram features of host and path; the host's ends are marked."""
     text = F.concat(F.lit("<"), F.col("host"), F.lit(">"), F.col("path"))
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))), lambda i: F.substring(text, i, F.lit(3)))
+    # One pass: every character is matched alone, looking at the three from there on.
+    grams = F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), F.lit(1))
     return HashingTF(numFeatures=1 << 14, binary=True, inputCol="grams", outputCol="features").transform(urls.withColumn("grams", grams))
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The training table: every name with each lead and path; label 1 is unwanted."""
-    names = [(name, 1.0) for name in UNWANTED_NAMES] + [(name, 0.0) for name in WANTED_NAMES]
-    rows = spark.createDataFrame(names, "name string, label double")
-    variants = reduce(
-        lambda df, step: df.withColumn(step[0], F.explode(F.array(*map(F.lit, step[1])))),
-        [("lead", LEADS), ("path", PATHS), ("end", [".example.com", ".example.org"])], rows,
-    )
-    return variants.select(F.concat("lead", "name", "end").alias("host"), "path", "label")
+    """The training table: every subject in each naming and surrounding; label 1 is unwanted."""
+    subjects = [(s, 1.0) for s in UNWANTED_SUBJECTS] + [(s, 0.0) for s in WANTED_SUBJECTS]
+    names = [(naming.format(subject), label) for subject, label in subjects for naming in NAMINGS]
+    rows = [(before + name + after, path, label) for name, label in names for before, after, path in SURROUNDINGS]
+    return spark.createDataFrame(rows, "host string, path string, label double")
 
 
 def train_url_model(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit the model on (host, path, label)."""
-    return LogisticRegression(maxIter=30, regParam=0.01).fit(with_trigrams(labelled).select("features", "label"))
+    """Fit the model on (host, path, label). A wrongly blocked site costs more than a missed one, so it blocks only from 0.7 on."""
+    return LogisticRegression(maxIter=30, regParam=0.01, threshold=0.7).fit(with_trigrams(labelled).select("features", "label"))
 
 
 def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules: list[tuple[str, str]] = RULES) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import uuid
 from collections import Counter
 
@@ -153,14 +154,35 @@ def test_pieces_equal_the_library_and_decode_back(documents):
         assert model.encode(text).tolist() == library.encode(text)
 
 
-def test_token_shards_hold_every_text_once(spark, documents, folder):
-    ranks, target = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), folder()
-    total = token_shards.write_token_shards(documents, target, ranks, length=64, shard_sequences=100)
-    rows = token_shards.read_token_shards(spark, target, length=64, shard_sequences=100).collect()
-    assert sorted(r.slot for r in rows) == list(range(total)) and all(r.byte_offset == r.slot % 100 * 129 for r in rows)
-    model, found = token_shards.Tokenizer(ranks), Counter(i for r in rows for i in r.ids if i != token_shards.PADDING)
-    ids = [i for t in odd_texts() if t for i in [*model.encoding.encode_ordinary(t), 50256]]
-    assert found == Counter(ids)
+def test_token_shards_equal_a_plain_permutation(spark, documents, folder):
+    ranks, source, target, length = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), folder(), folder(), 64
+    documents.repartition(3).write.parquet(source)
+    stored = spark.read.parquet(source)
+    total = token_shards.write_token_shards(stored, target, ranks, length=length, shard_bytes=20_000)
+    rows = sorted(token_shards.read_token_shards(spark, target, length=length).collect())
+    assert [r.slot for r in rows] == list(range(total)) and len({r.shard for r in rows}) > 5
+
+    model, tasks = token_shards.Tokenizer(ranks), {}
+    for r in stored.where("text <> ''").select(F.spark_partition_id().alias("task"), "text").collect():
+        tasks.setdefault(r.task, []).extend([*model.encoding.encode_ordinary(r.text), 50256])
+    places = (max(tasks) + 1) << token_shards.TASK_BITS
+    expected = []
+    for task, ids in tasks.items():
+        for i in range(0, len(ids), length):
+            place = token_shards.permuted(np.array([(task << token_shards.TASK_BITS) + i // length]), places, 1)[0]
+            expected.append((place, (ids[i : i + length] + [token_shards.PADDING] * length)[:length]))
+    assert [r.ids for r in rows] == [ids for _, ids in sorted(expected)]
+    for before, row in zip(rows, rows[1:]):
+        assert row.byte_offset == (before.byte_offset + 2 * length + 1 if row.shard == before.shard else 0)
+
+
+def test_long_words_are_not_kept():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = piece_encoding.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    tokens, text = token_shards.Tokenizer(ranks), "a short word and " + "日本" * 500 + " " + "x" * 300
+    assert tokens.encode(text) == tokens.encode(text) == tokens._ids(text)
+    assert pieces.encode(text).tolist() == pieces.encode(text).tolist()
+    assert max(map(len, tokens.words)) <= 32 and max(map(len, [*pieces.words, *pieces.inner])) <= 64
 
 
 def test_permutation_is_one_to_one():
@@ -262,6 +284,33 @@ def test_urls_follow_rules_then_the_model(spark):
     assert all((r.host, r.path, r.rule) == ("", "", None) for r in rows[len(cases) :])
 
 
+def test_url_model_on_sites_it_has_not_seen(spark):
+    unwanted = """casinoroyale pokerstars-club luckyslots888 bet-on-sports buyviagraonline discountpills paydayloanstoday
+    freepornvideos xxxcams adulthookups torrentz warezbb keygens crackedsoftware replicawatches adserver7""".split()
+    wanted = """cityhospital oldtownmuseum physicsforum springfieldlibrary mountainhikes localweather bookclub gardeners
+    cyclingclub musicschool railwaytimes kitchenrecipes villagebakery chemistrylab theatregroup rivertours""".split()
+    # Hosts made up for the test; none of them is in the training table.
+    rows = [(i, f"https://{name}.example.com/en/{i}") for i, name in enumerate([*unwanted, *wanted])]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), url_filter.train_url_model(url_filter.labelled_urls(spark)))
+    verdicts = [r.verdict for r in judged.orderBy("page_id").collect()]
+    assert verdicts[: len(unwanted)].count("block") >= 0.8 * len(unwanted)
+    assert verdicts[len(unwanted) :].count("allow") >= 0.9 * len(wanted)
+
+
+def test_trigrams_of_very_long_urls_take_linear_time(spark):
+    texts = ["", "a", "Ünï😀x", "ab\ncd"]
+    rows = url_filter.with_trigrams(spark.createDataFrame([(t, "") for t in texts], "host string, path string")).collect()
+    for text, row in zip(texts, rows):
+        marked = f"<{text}>"
+        assert row.grams == [marked[i : i + 3] for i in range(len(marked) - 2)]
+    url = "https://museum.example.com/" + "path/" * 200_000
+    model = url_filter.train_url_model(url_filter.labelled_urls(spark))
+    started = time.monotonic()
+    assert url_filter.judge_urls(spark.createDataFrame([(1, url)], "page_id long, url string"), model).count() == 1
+    url_filter.judge_urls(spark.createDataFrame([(1, url)], "page_id long, url string"), model).collect()
+    assert time.monotonic() - started < 20
+
+
 def test_nearest_vectors_recall(spark, folder):
     vectors = np.random.default_rng(4).normal(size=(1500, 24))
     vectors[100:140] = vectors[100]
