@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from roadflow.llm.texts import mix
 
 LENGTH = 2048
-SHARD_BYTES = 64 << 20  # text for one shard
+SHARD_BYTES = 32 << 20  # text for one shard
 TASK_BITS = 32  # room for the sequences of one task
 PADDING = 0xFFFF
 ROUNDS = 4
