@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadflow.schemas import FEED_COLUMNS
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
     """The files below ``path``, those with the same header line together.
 
     Headers are found by the row id column that every feed file has, in a scan of plain lines.
@@ -23,7 +23,7 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     return [[unquote(f) for f in row[0]] for row in first.groupBy("line.value").agg(F.collect_list("file_path").alias("files")).select("files").collect()]
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read headed CSV files with every cell as text, each file by its own header.
 
     Spark names the columns of all files after one of them. Files are therefore read in one

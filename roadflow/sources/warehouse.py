@@ -34,7 +34,7 @@ def fact_block(traffic_id):
     return F.shiftright(traffic_id, FACT_BLOCK_BITS)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -42,7 +42,7 @@ def _file_system(spark: SparkSession, path: str):
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself during this run."""
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     if fs.exists(hadoop_path):
         fs.delete(hadoop_path, True)
 
@@ -62,7 +62,7 @@ class Warehouse:
 
     def _versions(self) -> list[str]:
         """Folder names of the committed versions, oldest first."""
-        fs, folder = _file_system(self.spark, f"{self.root.rstrip('/')}/_versions")
+        fs, folder = file_system(self.spark, f"{self.root.rstrip('/')}/_versions")
         return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
 
     def path(self, table: str) -> str:
@@ -106,7 +106,7 @@ class Warehouse:
         root, version = self.root.rstrip("/"), f"v{len(self._versions()) + 1:06d}-{uuid.uuid4().hex[:12]}"
         for table in STAR_TABLES:
             self._write(table, tables[table], f"{root}/{version}/{table}")
-        fs, marker = _file_system(self.spark, f"{root}/_versions/{version}")
+        fs, marker = file_system(self.spark, f"{root}/_versions/{version}")
         fs.create(marker, False).close()
 
     def tables(self) -> dict[str, DataFrame]:

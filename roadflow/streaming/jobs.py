@@ -24,6 +24,7 @@ from roadflow.sources.tables import SourceTables
 from roadflow.sources.topic import archive_stream, write_archive
 from roadflow.sources.warehouse import remove_own_folder
 from roadflow.streaming import sinks
+from roadflow.streaming.keyed_table import KeyedTable
 
 # Micro-batch bound of the sensor monitor: at most this many topic offsets per batch.
 MONITOR_BATCH_OFFSETS = 100
@@ -300,14 +301,16 @@ def stream_sliding_speed_average_job(spark: SparkSession, source_dir: str) -> Da
 def stream_latest_reading_per_sensor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upserted table of each sensor's latest valid reading (by time, then partition, offset)."""
     run = TopicRun(spark, source_dir, "stream-latest", ANALYTIC_BATCH_OFFSETS)
-    valid = _valid(run.classified()).where(F.col("sensor_id").isNotNull())
-    best = F.max(F.struct("reading_time", "partition", "offset", "traffic_volume", "traffic_speed")).alias("b")
-    rows = valid.groupBy("sensor_id").agg(best).select("sensor_id", "b.*")
+    order = ["reading_time", "partition", "offset"]
     schema = (
         "sensor_id string, reading_time timestamp_ntz, partition int, offset bigint, traffic_volume double, "
         "traffic_speed double"
     )
-    return _upsert_job(run, rows, ["sensor_id"], "latest", schema)
+    table = KeyedTable(spark, run.path("latest"), schema, ["sensor_id"], order)
+    valid = _valid(run.classified()).where(F.col("sensor_id").isNotNull())
+    readings = valid.select("sensor_id", *order, "traffic_volume", "traffic_speed")
+    run.finish(sinks.foreach_batch_sink(readings, table.upsert, run.path("latest-checkpoint")))
+    return table.read()
 
 
 def stream_late_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
