@@ -343,3 +343,17 @@ def test_pipeline_keeps_clean_documents(spark, small):
     documents = spark.read.parquet(f"{small}/documents.parquet")
     result = corpus_pipeline.run(spark, small)
     assert result.columns == ["doc_id", "ids"] and 0.4 * documents.count() < result.count() < documents.count()
+
+
+def test_postings_without_a_partner_are_dropped(spark):
+    """Tokens that occur once are dropped, also where equal ones fall into different Arrow batches."""
+    from roadflow.llm.similar_documents import POSTING, shared_postings
+
+    rows = [(token, node, 0) for token in range(40) for node in range(token % 4)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        kept = shared_postings(spark.createDataFrame(rows, POSTING)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(map(tuple, kept)) == [r for r in rows if r[0] % 4 > 1]
