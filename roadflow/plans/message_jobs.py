@@ -107,12 +107,12 @@ def replay_file_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return checked
 
 
-def publish_replay(spark: SparkSession, source_dir: str, topic_path: str) -> DataFrame:
+def publish_replay(spark: SparkSession, source_dir: str, topic_path: str, archive_files: int | None = None) -> DataFrame:
     """Publish every object element of the readable replay files as one message.
 
     Each message carries its file path and element index as headers, so consumers can
     trace a routed record back to the element it came from. Unreadable files are listed
-    for repair next to the topic. Returns the published (file_path, element_index, value).
+    for repair next to the topic. ``archive_files`` is as ``files`` of ``write_archive``. Returns the published (file_path, element_index, value).
     """
     files = _files(spark, source_dir)
     messages = R.replay_messages(files)
@@ -120,7 +120,7 @@ def publish_replay(spark: SparkSession, source_dir: str, topic_path: str) -> Dat
         F.struct(F.lit("file_path").alias("key"), F.col("file_path").cast("binary").alias("value")),
         F.struct(F.lit("element_index").alias("key"), F.col("element_index").cast("string").cast("binary").alias("value")),
     )
-    publish_to_archive(messages.withColumn("headers", headers), topic_path, SENSOR_TOPIC)
+    publish_to_archive(messages.withColumn("headers", headers), topic_path, SENSOR_TOPIC, files=archive_files)
     R.replay_file_check(files).where(~F.col("readable")).select("file_path").write.parquet(f"{topic_path}-unreadable")
     return messages
 

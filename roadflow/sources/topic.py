@@ -57,9 +57,10 @@ def kafka_publish(messages: DataFrame, bootstrap_servers: str, topic: str) -> No
     )
 
 
-def write_archive(records: DataFrame, path: str, records_per_file: int = 100) -> None:
+def write_archive(records: DataFrame, path: str, records_per_file: int = 100, files: int | None = None) -> None:
     """Lay out topic records as an archive whose files hold at most ``records_per_file``
-    records in order of arrival, across topic partitions.
+    records in order of arrival, across topic partitions. Where ``files`` is given, they hold
+    as many more as it takes to need only about so many files.
 
     File streams take files by modification time, so the files are stamped in that order:
     a watermark then advances with the arrivals, and not with whichever file came first."""
@@ -70,6 +71,7 @@ def write_archive(records: DataFrame, path: str, records_per_file: int = 100) ->
     # per core, each task writes up to a million records as several files.
     cores = records.sparkSession.sparkContext.defaultParallelism
     total = records.count()
+    records_per_file = max(records_per_file, -(-total // files)) if files else records_per_file
     tasks = max(1, min(-(-total // records_per_file), max(4 * cores, total // 1_000_000)))
     (
         records.select(*cols)
@@ -124,6 +126,7 @@ def publish_to_archive(
     partition_key: str = "file_path",
     order_by: tuple[str, ...] = ("file_path", "element_index"),
     records_per_file: int = 100,
+    files: int | None = None,
 ) -> None:
     """Publish message texts to a new archive as a producer would to a topic.
 
@@ -146,4 +149,4 @@ def publish_to_archive(
         F.lit(0).alias("timestampType"),
         *([F.col("headers")] if "headers" in messages.columns else []),
     )
-    write_archive(records, path, records_per_file)
+    write_archive(records, path, records_per_file, files)
