@@ -57,20 +57,28 @@ def key_lookups(typed: DataFrame, dim_location: DataFrame, label_dims: dict[str,
     return _attach_labels(rows, label_dims)
 
 
-def fact_rows(typed: DataFrame, dim_location: DataFrame, label_dims: dict[str, DataFrame]) -> DataFrame:
+def one_per_id(rows: DataFrame, key: str) -> DataFrame:
+    """One row per id, in partitions that each hold a range of ids.
+
+    Rows are dealt out before they are compared, so tasks neither sort nor hash a whole scan
+    for the few repeated ids, and a table stored by id needs no further shuffle.
+    """
+    return rows.repartitionByRange(key).dropDuplicates([key])
+
+
+def fact_rows(typed: DataFrame, dim_location: DataFrame, label_dims: dict[str, DataFrame], loaded: DataFrame | None = None) -> DataFrame:
     """Facts of a feed: one per row id whose labels are known and measures complete.
 
     Negative measures load; unparseable times keep the missing-time member and missing
-    lane counts or densities keep their null location member. Filters run before the
-    shuffles, and the row-id de-duplication aggregates map-side.
+    lane counts or densities keep their null location member. Fact ids in ``loaded`` are left
+    out. The facts come in ranges of ids (``one_per_id``), after a single shuffle of the rows.
     """
     complete = typed.where(F.expr(" AND ".join(f"{m} IS NOT NULL" for m in MEASURES)))
     labelled = _attach_labels(complete, label_dims).where(
         F.col("weather_id").isNotNull() & F.col("incident_id").isNotNull() & F.col("congestion_id").isNotNull()
     )
-    unique = labelled.dropDuplicates(["row_id"])
-    located = _attach_location(unique.withColumn("time_id", time_key("timestamp")), dim_location)
-    return located.select(
+    located = _attach_location(labelled.withColumn("time_id", time_key("timestamp")), dim_location)
+    facts = located.select(
         F.col("row_id").alias("traffic_id"),
         "time_id",
         "weather_id",
@@ -79,6 +87,7 @@ def fact_rows(typed: DataFrame, dim_location: DataFrame, label_dims: dict[str, D
         "congestion_id",
         *MEASURES,
     )
+    return one_per_id(facts if loaded is None else unseen_facts(facts, loaded), "traffic_id")
 
 
 def unseen_facts(facts: DataFrame, existing: DataFrame) -> DataFrame:

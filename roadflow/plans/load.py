@@ -18,7 +18,7 @@ from roadflow.operators.dimensions import (
     seeded_label_dimension,
     time_members,
 )
-from roadflow.operators.facts import fact_rows, rejected_rows, unseen_facts
+from roadflow.operators.facts import fact_rows, rejected_rows
 from roadflow.schemas import TYPED_READINGS
 from roadflow.sources.warehouse import FACT_BLOCK, STAR_TABLES, Warehouse, fact_block, remove_own_folder
 
@@ -60,8 +60,8 @@ def loaded_ids_near(typed: DataFrame, wh: Warehouse) -> DataFrame:
 
 def load_fact_traffic(typed: DataFrame, wh: Warehouse) -> None:
     """Append the feed's facts that the fact table does not hold yet."""
-    facts = fact_rows(typed, wh.read("dim_location"), label_dimensions(wh))
-    wh.append("fact_traffic", unseen_facts(facts, loaded_ids_near(typed, wh)))
+    loaded = loaded_ids_near(typed, wh) if wh.exists("fact_traffic") else None
+    wh.append("fact_traffic", fact_rows(typed, wh.read("dim_location"), label_dimensions(wh), loaded), by_id=True)
 
 
 def stage_typed(typed: DataFrame, wh: Warehouse, path: str) -> DataFrame:

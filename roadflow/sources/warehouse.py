@@ -88,24 +88,27 @@ class Warehouse:
         """The table's committed rows; an empty frame when nothing was written yet."""
         return self.read_stored(table).select(*[f.name for f in STAR_SCHEMAS[table].fields])
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, self.path(table))
+    def append(self, table: str, rows: DataFrame, by_id: bool = False) -> None:
+        """Add rows to a table; ``by_id`` says that facts come in partitions by ranges of their ids."""
+        self._write(table, rows, self.path(table), by_id)
 
-    def _write(self, table: str, rows: DataFrame, path: str) -> None:
+    def _write(self, table: str, rows: DataFrame, path: str, by_id: bool) -> None:
         schema = STAR_SCHEMAS[table]
         out = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         if table == "fact_traffic":
             # Each block is gathered before the write, in several tasks if it is large, so it gets few files.
-            blocks = out.withColumn(FACT_BLOCK, fact_block(F.col("traffic_id"))).hint("rebalance", FACT_BLOCK)
+            # Ranges of ids are gathered already.
+            blocks = out.withColumn(FACT_BLOCK, fact_block(F.col("traffic_id")))
+            blocks = blocks if by_id else blocks.hint("rebalance", FACT_BLOCK)
             blocks.write.mode("append").partitionBy(FACT_BLOCK).parquet(path)
         else:
             out.write.mode("append").parquet(path)
 
-    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+    def replace_all(self, tables: dict[str, DataFrame], by_id: bool = False) -> None:
         """Store new contents of all six tables and switch readers to them at once."""
         root, version = self.root.rstrip("/"), f"v{len(self._versions()) + 1:06d}-{uuid.uuid4().hex[:12]}"
         for table in STAR_TABLES:
-            self._write(table, tables[table], f"{root}/{version}/{table}")
+            self._write(table, tables[table], f"{root}/{version}/{table}", by_id)
         fs, marker = file_system(self.spark, f"{root}/_versions/{version}")
         fs.create(marker, False).close()
 
