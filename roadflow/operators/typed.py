@@ -47,7 +47,7 @@ def distinct_rows(typed: DataFrame) -> DataFrame:
     """One row per row id.
 
     Lines that share a row id are re-deliveries of the same line, so any one of them
-    stands for all. The de-duplication aggregates map-side first, so a row id repeated
-    on many lines costs one row per task in the shuffle, not one per copy.
+    stands for all. Lines are dealt out by row id before they are compared: few are repeated,
+    and comparing them earlier would sort every task's whole scan in memory.
     """
-    return typed.dropDuplicates(["row_id"])
+    return typed.repartition("row_id").dropDuplicates(["row_id"])

@@ -24,3 +24,8 @@ def test_facts_are_shuffled_once(spark, small):
     load.load_time_location_dimensions(typed, wh)
     plan = _plan(fact_rows(typed, wh.read("dim_location"), load.label_dimensions(wh)))
     assert re.findall(r"Exchange (hash|range)partitioning", plan) == ["range"]
+
+
+def test_repeated_rows_are_found_after_the_shuffle(spark, small):
+    plan = _plan(distinct_rows(typed_feed(spark, small)))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
