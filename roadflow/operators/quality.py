@@ -152,13 +152,16 @@ def sensor_location_conflicts(typed: DataFrame) -> DataFrame:
 def duplicate_source_rows(raw: DataFrame) -> DataFrame:
     """Row ids on more than one feed line: number of lines and of distinct line versions.
 
-    Versions compare every column's source text, null equal to null.
+    Versions compare every column's source text, null equal to null, by a SHA-256 digest of
+    the whole line, so that the shuffle carries ids and digests instead of lines.
     """
-    cols = raw.columns
-    versions = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_lines"))
-    row_id = next(c for c in cols if c.lower() == "row_id")
+    row_id = next(c for c in raw.columns if c.lower() == "row_id")
+    # Each text follows its length, so different lines never give the same sequence.
+    cells = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c).cast("string")), F.lit("-")) for c in raw.columns]
+    lines = raw.select(F.col(row_id).cast("bigint").alias("row_id"), F.unhex(F.sha2(F.concat(*cells), 256)).alias("_line"))
+    versions = lines.repartition("row_id").groupBy("row_id", "_line").agg(F.count(F.lit(1)).alias("_lines"))
     return (
-        versions.groupBy(F.col(row_id).cast("bigint").alias("row_id"))
+        versions.groupBy("row_id")
         .agg(F.sum("_lines").alias("copies"), F.count(F.lit(1)).alias("versions"))
         .where(F.col("copies") > 1)
     )

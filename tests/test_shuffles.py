@@ -29,3 +29,12 @@ def test_facts_are_shuffled_once(spark, small):
 def test_repeated_rows_are_found_after_the_shuffle(spark, small):
     plan = _plan(distinct_rows(typed_feed(spark, small)))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
+def test_repeated_lines_are_told_apart_by_digest(spark):
+    """Lines made up so that their cells, joined without care, would read alike."""
+    rows = [(1, "ab", "c"), (1, "a", "bc"), (1, "ab", "c"), (2, None, "-"), (2, "-", None), (3, "x", "y")]
+    found = duplicate_source_rows(spark.createDataFrame(rows, "Row_Id long, a string, b string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 2), (2, 2, 2)]
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(found))
+    assert len(shuffles) == 1 and shuffles[0].startswith("row_id")
