@@ -27,10 +27,11 @@ def value_bucket(value: F.Column) -> F.Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_FOLD)
 
 
-def grouped_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+def grouped_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float], few_groups: bool = False) -> DataFrame:
     """One row per group: the keys, ``n`` (non-null values) and a column for each named quantile.
 
-    Null keys form groups of their own; groups without a value are left out.
+    Null keys form groups of their own; groups without a value are left out. With ``few_groups``
+    the wanted buckets go to every task, and the rows are not shuffled to find them.
     """
     rows = rows.where(F.col(value).isNotNull()).select(F.struct(*keys).alias("g"), F.col(value).alias("v"))
     rows = rows.withColumn("b", value_bucket(F.col("v")))
@@ -42,7 +43,8 @@ def grouped_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantile
     wanted = buckets.withColumn("w", F.explode(F.array(*position))).select("g", "b", "n", "w.q", (F.col("w.at") - F.col("end") + F.col("c")).alias("rest"), "c")
     wanted = wanted.where(F.col("rest").between(1, F.col("c"))).drop("c")
 
-    inside = rows.join(wanted.select("g", "b").distinct(), ["g", "b"], "left_semi").groupBy("g", "b", "v").agg(F.count("*").alias("c"))
+    places = wanted.select("g", "b").distinct()
+    inside = rows.join(F.broadcast(places) if few_groups else places, ["g", "b"], "left_semi").groupBy("g", "b", "v").agg(F.count("*").alias("c"))
     running = Window.partitionBy("g", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = inside.withColumn("end", F.sum("c").over(running)).join(wanted, ["g", "b"]).where(F.col("end") >= F.col("rest"))
     columns = [F.min(F.when(F.col("q") == name, F.col("v"))).alias(name) for name in quantiles]
@@ -52,7 +54,7 @@ def grouped_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantile
 def exact_quartiles(df: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, tuple[float | None, float | None]]:
     """Exact (q1, q3) of each column; (None, None) for a column without values."""
     measures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in columns]))
-    found = grouped_quantiles(df.select(measures.alias("m")).select("m.*"), ["measure"], "value", dict(zip(("q1", "q3"), QUARTILES)))
+    found = grouped_quantiles(df.select(measures.alias("m")).select("m.*"), ["measure"], "value", dict(zip(("q1", "q3"), QUARTILES)), few_groups=True)
     quartiles = {r["measure"]: (r["q1"], r["q3"]) for r in found.collect()}
     return {c: quartiles.get(c, (None, None)) for c in columns}
 

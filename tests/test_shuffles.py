@@ -38,3 +38,10 @@ def test_repeated_lines_are_told_apart_by_digest(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 3, 2), (2, 2, 2)]
     shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(found))
     assert len(shuffles) == 1 and shuffles[0].startswith("row_id")
+
+
+def test_quantiles_of_few_groups_do_not_shuffle_the_rows(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").cast("double").alias("v"))
+    found = grouped_quantiles(rows, ["k"], "v", {"half": 0.5}, few_groups=True)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", _plan(found))
+    assert sorted(r.half for r in found.collect()) == [498.0, 499.0, 500.0]
