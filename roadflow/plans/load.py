@@ -18,7 +18,7 @@ from roadflow.operators.dimensions import (
     seeded_label_dimension,
     time_members,
 )
-from roadflow.operators.facts import fact_rows, rejected_rows
+from roadflow.operators.facts import fact_rows, one_per_id, rejected_rows
 from roadflow.schemas import TYPED_READINGS
 from roadflow.sources.warehouse import FACT_BLOCK, STAR_TABLES, Warehouse, fact_block, remove_own_folder
 
@@ -150,16 +150,21 @@ def repair_duplicates(wh: Warehouse) -> bool:
     """
     tables = wh.tables()
     facts, duplicates = tables["fact_traffic"], False
+    staging = f"{wh.root.rstrip('/')}/_staging/replaced-{uuid.uuid4().hex[:12]}"
     for table, (key, natural) in NATURAL_KEYS.items():
         members = tables[table].withColumn("_natural", F.struct(*natural))
         kept = members.groupBy("_natural").agg(F.min(key).alias("_kept"))
+        # Stored, so that Spark knows its size and need not shuffle all facts to join it.
         replaced = members.join(kept, "_natural").where(F.col(key) != F.col("_kept")).select(key, "_kept")
+        replaced.write.parquet(f"{staging}/{table}")
+        replaced = wh.spark.read.schema(replaced.schema).parquet(f"{staging}/{table}")
         if replaced.isEmpty():
             continue
         duplicates = True
         tables[table] = tables[table].join(replaced.select(key), key, "left_anti")
         facts = facts.join(replaced, key, "left").withColumn(key, F.coalesce("_kept", key)).drop("_kept")
-    if duplicates or not facts.groupBy("traffic_id").count().where("count > 1").isEmpty():
-        wh.replace_all(tables | {"fact_traffic": facts.dropDuplicates(["traffic_id"])})
-        return True
-    return False
+    repaired = duplicates or not facts.groupBy("traffic_id").count().where("count > 1").isEmpty()
+    if repaired:
+        wh.replace_all(tables | {"fact_traffic": one_per_id(facts, "traffic_id")}, by_id=True)
+    remove_own_folder(wh.spark, staging)
+    return repaired
