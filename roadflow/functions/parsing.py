@@ -19,11 +19,11 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 # Optional sign, at least one digit, optional fraction, optional exponent.
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # Optional sign and digits only.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"[+-]?[0-9]+"
 # Exactly YYYY-MM-DD HH:MM:SS.
-_READING_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_READING_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,18 +35,23 @@ def trimmed(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
+def _written_as(c: Column | str, form: str) -> Column:
+    """The trimmed text if all of it has the given form, else empty text, which no cast accepts.
+
+    One search trims and checks the cell, so that a large feed is parsed in a single step per cell.
+    """
+    return F.regexp_extract(_col(c), f"^[{WHITE_SPACE}]*({form})[{WHITE_SPACE}]*$", 1)
+
 
 def finite_number(c: Column | str) -> Column:
     """A finite decimal number written as plain text, else null."""
-    text = trimmed(c)
-    x = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(x) != F.lit(float("inf")), x)
+    x = _written_as(c, _DECIMAL).try_cast("double")
+    return F.nullif(F.nullif(x, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def whole_number(c: Column | str) -> Column:
     """An int written with an optional sign and digits only (``3.0`` is null)."""
-    text = trimmed(c)
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    return _written_as(c, _INTEGER).try_cast("int")
 
 
 def reading_time(c: Column | str, fmt: str | None = None) -> Column:
@@ -56,7 +61,6 @@ def reading_time(c: Column | str, fmt: str | None = None) -> Column:
     parsed with that pattern instead; text that does not match it is null. No format is
     ever guessed from the data.
     """
-    text = trimmed(c)
     if fmt is not None:
-        return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
-    return F.when(text.rlike(_READING_TIME), text.try_cast("timestamp_ntz"))
+        return F.try_to_timestamp(trimmed(c), F.lit(fmt)).cast("timestamp_ntz")
+    return _written_as(c, _READING_TIME).try_cast("timestamp_ntz")
