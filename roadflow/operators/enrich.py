@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.metrics import peak_category, total_emissions_estimate, vehicles_per_unit_density
+from roadflow.functions.metrics import MISSING_TIME_KEY, peak_category, total_emissions_estimate, vehicles_per_unit_density
 from roadflow.schemas import ENRICHED_COLUMNS, FEED_MEASURES, MEASURES
 
 
@@ -22,17 +22,20 @@ def star_join(
 
     Inner joins on the surrogate keys, so a fact whose key has no member is left out.
     The label dimensions are seeded and tiny and are broadcast; how time and
-    location are joined is left to Spark, which knows their size in bytes.
+    location are joined is left to Spark, which knows their size in bytes. Facts with a
+    missing time are dropped first, as a shuffle would send them all to one task, and labels
+    are joined last, so that their text is not shuffled.
     ``max_id`` optionally restricts the scope to fact ids up to that value.
     """
     if max_id is not None:
         fact = fact.where(F.col("traffic_id") <= F.lit(max_id))
     time = dim_time.where(F.col("timestamp").isNotNull())
     joined = (
-        fact.join(time, "time_id")
+        fact.where(F.col("time_id") != F.lit(MISSING_TIME_KEY))
+        .join(time, "time_id")
+        .join(dim_location, "location_id")
         .join(F.broadcast(dim_weather), "weather_id")
         .join(F.broadcast(dim_incident), "incident_id")
-        .join(dim_location, "location_id")
         .join(F.broadcast(dim_congestion), "congestion_id")
     )
     return joined.select(

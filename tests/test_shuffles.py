@@ -6,12 +6,13 @@ import re
 
 from pyspark.sql import functions as F
 
+from roadflow.functions.metrics import MISSING_TIME_KEY
 from roadflow.operators.facts import fact_rows
 from roadflow.operators.quality import duplicate_source_rows
 from roadflow.operators.quantiles import grouped_quantiles
 from roadflow.operators.typed import distinct_rows
 from roadflow.plans import load
-from roadflow.plans.catalog import fresh_warehouse, typed_feed
+from roadflow.plans.catalog import enriched, fresh_warehouse, typed_feed
 
 
 def _plan(df) -> str:
@@ -26,6 +27,16 @@ def test_facts_are_shuffled_once(spark, small):
     assert re.findall(r"Exchange (hash|range)partitioning", plan) == ["range"]
 
 
+def test_facts_without_a_time_are_dropped_before_the_star_join(spark, small):
+    joined = enriched(spark, small)
+    plan = _plan(joined)
+    assert "NOT (time_id" in plan and str(MISSING_TIME_KEY) in plan
+    logical = joined._jdf.queryExecution().optimizedPlan().toString()
+    # The innermost join stands last: times, then places, then labels.
+    keys = re.findall(r"Join Inner, \((\w+)#", logical)
+    assert keys == ["congestion_id", "incident_id", "weather_id", "location_id", "time_id"]
+
+
 def test_each_cell_is_searched_once(spark, small):
     plan = typed_feed(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     for column in ("Timestamp", "Traffic_Speed", "Number_of_Lanes", "Population_Density"):
