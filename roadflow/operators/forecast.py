@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Enriched columns that a prediction may use besides the time itself.
+KNOWN_BEFOREHAND = ("hour", "day_of_week", "number_of_lanes", "population_density", "weather_condition", "incident_type")
 _FEATURES = ("at", "place", "lanes", "weekday", "weather_condition", "incident_type")
 
 

@@ -17,6 +17,13 @@ from roadflow.session import work_dir
 ENRICHED_STAR_SQL = resources.files("roadflow.plans").joinpath("enriched_star.sql").read_text()
 
 
+def stored_rows(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written once to a new folder and read back, for jobs that pass over them repeatedly."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def star_join_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched readings of every fact with a known time (no id cap)."""
     return enriched(spark, source_dir)
@@ -128,7 +135,8 @@ def traffic_volume_prediction_job(spark: SparkSession, source_dir: str, split: s
 
     Without earlier readings nothing is predicted.
     """
-    rows, at = enriched(spark, source_dir), F.lit(split).cast("timestamp_ntz")
+    known = enriched(spark, source_dir).select("traffic_id", "timestamp", "traffic_volume", *forecast.KNOWN_BEFOREHAND)
+    rows, at = stored_rows(known, "forecast-rows"), F.lit(split).cast("timestamp_ntz")
     earlier, later = rows.where(F.col("timestamp") < at), rows.where(F.col("timestamp") >= at)
     if earlier.isEmpty():
         return later.limit(0).select("traffic_id", "timestamp", "traffic_volume", F.col("traffic_volume").alias("predicted_volume"))

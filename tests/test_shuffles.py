@@ -11,7 +11,7 @@ from roadflow.operators.facts import fact_rows
 from roadflow.operators.quality import duplicate_source_rows
 from roadflow.operators.quantiles import grouped_quantiles
 from roadflow.operators.typed import distinct_rows
-from roadflow.plans import load
+from roadflow.plans import load, report_jobs
 from roadflow.plans.catalog import enriched, fresh_warehouse, typed_feed
 
 
@@ -37,6 +37,11 @@ def test_facts_without_a_time_are_dropped_before_the_star_join(spark, small):
     assert keys == ["congestion_id", "incident_id", "weather_id", "location_id", "time_id"]
 
 
+def test_jobs_with_several_passes_join_the_star_once(spark, small):
+    for job in (report_jobs.traffic_volume_prediction_job,):
+        assert "Join" not in _plan(job(spark, small))
+
+
 def test_each_cell_is_searched_once(spark, small):
     plan = typed_feed(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     for column in ("Timestamp", "Traffic_Speed", "Number_of_Lanes", "Population_Density"):
