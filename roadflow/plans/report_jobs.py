@@ -72,7 +72,7 @@ def enriched_csv_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def traffic_report_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report job: export enriched CSV, print row frequencies of the cleaned rows and
     return the weather, peak and congestion volume totals stacked."""
-    rows = enriched(spark, source_dir)
+    rows = stored_rows(enriched(spark, source_dir), "report-rows")
     export_enriched_csv(rows, work_dir(spark, "traffic-report"))
     row_frequencies(rows).show(20, truncate=False)
     return reports.report_totals(rows)

@@ -38,7 +38,7 @@ def test_facts_without_a_time_are_dropped_before_the_star_join(spark, small):
 
 
 def test_jobs_with_several_passes_join_the_star_once(spark, small):
-    for job in (report_jobs.traffic_volume_prediction_job,):
+    for job in (report_jobs.traffic_report_export_job, report_jobs.traffic_volume_prediction_job):
         assert "Join" not in _plan(job(spark, small))
 
 
