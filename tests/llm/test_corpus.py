@@ -267,6 +267,11 @@ def test_names_far_from_the_address_and_without_spaces_reveal(spark, folder):
     assert all("<TERM><EMAIL>" in texts[i][0] and "张" not in texts[i][0] for i in range(10, 13))
 
 
+def test_distinct_terms_are_those_with_places():
+    for text in ("", "Near the_Way ab 3way", "Gärten ΟΔΟΣ Near İzmir naïve_x", "near 张伟明 Gärten", "カタカナ ab"):
+        assert personal_data.distinct_terms(text) == {term for term, _, _ in personal_data.term_places(text)}
+
+
 def test_terms_are_whole_words_outside_personal_data():
     text = "a" * 70 + " near " + "jo.doe@example.org" + " by\tthe_Way2 " + "b" * 70 + " 张伟明"  # made up
     assert personal_data.terms_beside(text) == {"a" * 70, "near", "the", "way", "b" * 70, "张伟", "伟明"}
