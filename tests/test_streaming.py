@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ def test_stream_valid_equals_batch(spark, small):
     assert _same_rows(streamed, _batch_valid(spark, small))
 
 
+def test_streams_share_a_topic_within_the_bound(spark, small, scratch):
+    records = SourceTables(spark, small).reading_messages()
+    folders = write_archive(records, f"{scratch}/topic", 100, shares=3)
+    assert len(folders) == 3
+    shares = [spark.read.parquet(f).select("partition", "offset", F.input_file_name().alias("file")).collect() for f in folders]
+    assert max(Counter(r.file for share in shares for r in share).values()) <= 100
+    dealt = sorted((r.partition, r.offset) for share in shares for r in share)
+    assert dealt == sorted(map(tuple, records.select("partition", "offset").collect()))
+    assert min(map(len, shares)) > len(dealt) / 6
+
+
 def test_monitor_routes_every_record_once(spark, small):
     counts = {r.route: r.messages for r in S.sensor_stream_monitor_job(spark, small).collect()}
     batch = M.route_counts(SourceTables(spark, small).reading_messages()).first()
