@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.json_text import plan_barrier
 from roadflow.functions.metrics import speed_in_kmh
 from roadflow.operators.quality import is_valid_reading
 from roadflow.operators.typed import distinct_rows
@@ -44,7 +45,9 @@ def unified_history(typed: DataFrame, valid_messages: DataFrame) -> DataFrame:
     the pair occurs: feed, topic or both. Readings without a sensor are left out.
     """
     names = ["speed_kmh" if m == "traffic_speed" else m for m in FEED_MEASURES]
-    feed = typed.where(is_valid_reading() & F.col("sensor_id").isNotNull()).withColumns({"speed_kmh": F.col("traffic_speed"), "reading_time": F.col("timestamp")})
+    # Behind the barrier, each cell is parsed once and not again for every condition on it.
+    feed = plan_barrier(typed.select("row_id", "sensor_id", "timestamp", *FEED_MEASURES))
+    feed = feed.where(is_valid_reading() & F.col("sensor_id").isNotNull()).withColumns({"speed_kmh": F.col("traffic_speed"), "reading_time": F.col("timestamp")})
     topic = valid_messages.where("sensor_id is not null").withColumn("speed_kmh", speed_in_kmh("traffic_speed", "speed_unit"))
     sides = []
     for rows, is_feed, order in ((feed, True, ("row_id", F.lit(0))), (topic, False, ("partition", "offset"))):

@@ -29,3 +29,10 @@ def test_history_equals_merging_one_by_one(spark, small):
     assert {(r[0], r[1]): list(r[3:]) for r in rows} == expected and len(rows) == len(expected)
     assert {(r[0], r[1]): r.source for r in rows} == {k: "both" if len(v) == 2 else min(v) for k, v in sides.items()}
     assert history.where("source = 'both'").count() == reading_slots(typed, valid).where("status in ('agreeing', 'differing')").count()
+
+
+def test_conditions_on_the_feed_do_not_parse_it_again(spark, small):
+    typed = typed_readings(spark.read.parquet(f"{small}/road_readings.parquet"))
+    valid = M.valid_readings(M.parse_messages(spark.read.parquet(f"{small}/reading_messages.parquet")))
+    plan = unified_history(typed, valid)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract" in line]
