@@ -24,6 +24,7 @@ def test_numbers_accept_only_plain_finite_decimals(spark):
     cells = {
         "12": 12.0, " 4.50 ": 4.5, "-250": -250.0, "+3": 3.0, "1e3": 1000.0, "1E-2": 0.01,
         "N/A": None, "NA": None, "NaN": None, "inf": None, "None": None, "null": None, "-": None, " ": None,
+        "7\n": 7.0, "7\u2028": 7.0, "\xa07": 7.0, "7\x00": None, "7d": None,
         "": None, "#VALUE!": None, "1,204": None, "two": None, "0x1A": None, "1e400": None, "5.": None, ".5": None,
     }
     df = _feed(spark, [{"Row_Id": i, "Traffic_Volume": text} for i, text in enumerate(cells)])

@@ -48,6 +48,12 @@ def test_each_cell_is_searched_once(spark, small):
         assert len(re.findall(rf"regexp_extract\({column}#", plan)) == 1
 
 
+def test_cells_without_white_space_around_them_are_recognised_first(spark, small):
+    plan = typed_feed(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    for column in ("Timestamp", "Traffic_Speed", "Number_of_Lanes", "Population_Density"):
+        assert re.search(rf"CASE WHEN RLIKE\({column}#\d+, [^ ]+ ?[^ ]*\) THEN {column}#", plan)
+
+
 def test_repeated_rows_are_found_after_the_shuffle(spark, small):
     plan = _plan(distinct_rows(typed_feed(spark, small)))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
