@@ -19,7 +19,9 @@ def reading_slots(typed: DataFrame, valid_messages: DataFrame) -> DataFrame:
     have none; the rest are ``feed_only`` or ``topic_only``. Repeated readings count once,
     and readings without a sensor are left out.
     """
-    feed = distinct_rows(typed).where(is_valid_reading()).withColumnRenamed("timestamp", "reading_time")
+    # Checked before the shuffle, so that the other measures need not be shuffled, sorted and held.
+    checked = typed.select("row_id", "sensor_id", F.col("timestamp").alias("reading_time"), "traffic_volume", is_valid_reading().alias("valid"))
+    feed = distinct_rows(checked).where("valid")
     sides = [
         rows.where("sensor_id is not null").select("sensor_id", "reading_time", "traffic_volume", F.lit(i == 0).alias("feed"), F.lit(i == 1).alias("topic"))
         for i, rows in enumerate((feed, valid_messages))

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.metrics import MISSING_TIME_KEY
 from roadflow.operators.facts import fact_rows
+from roadflow.operators.messages import parse_messages, valid_readings
 from roadflow.operators.quality import duplicate_source_rows
 from roadflow.operators.quantiles import grouped_quantiles
+from roadflow.operators.reconcile import reading_slots
 from roadflow.operators.typed import distinct_rows
 from roadflow.plans import load, report_jobs
 from roadflow.plans.catalog import enriched, fresh_warehouse, typed_feed
+from roadflow.sources.tables import SourceTables
 
 
 def _plan(df) -> str:
@@ -54,6 +57,14 @@ def test_cells_without_white_space_around_them_are_recognised_first(spark, small
         assert re.search(rf"CASE WHEN RLIKE\({column}#\d+, [^ ]+ ?[^ ]*\) THEN {column}#", plan)
 
 
+def test_reconciliation_shuffles_no_measure_but_the_volume(spark, small):
+    topic = valid_readings(parse_messages(SourceTables(spark, small).reading_messages()))
+    plan = _plan(reading_slots(typed_feed(spark, small), topic))
+    shuffled = plan.split("Exchange hashpartitioning(row_id#")[1].split("+- ")[1]
+    assert "AS valid#" in shuffled and "traffic_volume#" in shuffled
+    assert "AS traffic_density#" not in shuffled and "AS travel_time#" not in shuffled
+
+
 def test_repeated_rows_are_found_after_the_shuffle(spark, small):
     plan = _plan(distinct_rows(typed_feed(spark, small)))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
